@@ -336,3 +336,38 @@ def unknown_codes(spark, folder):
     copies = _staged_copies(spark, folder)
     return audit.unknown_codes(staging.stage_report_rows(copies), staging.explode_drugs(copies),
                                staging.explode_reactions(copies))
+
+
+# ---------------------------------------------------------------- batch-by-batch loads
+
+def drain_batches(spark, folder, size=50) -> "StreamingWarehouse":
+    """All landed files in manifest order, ``size`` per batch, into a ranked warehouse."""
+    from vigilant.streaming.loader import drain_manifest
+    from vigilant.streaming.warehouse import StreamingWarehouse
+    root = new_work_dir(spark, "drain")
+    wh = StreamingWarehouse(spark, f"{root}/warehouse")
+    drain_manifest(pages(spark, folder), wh, f"{root}/batches", size)
+    return wh
+
+
+def drain_batches_dim_drug_ingredient(spark, folder):
+    return drain_batches(spark, folder).dim_drug_ingredient()
+
+
+def drain_batches_fact_event_drug(spark, folder):
+    return drain_batches(spark, folder).fact_event_drug()
+
+
+def full_history_backfill(spark, folder, recent_days=30):
+    """Load all history in one batch, then the most recent landings day by day.
+
+    The history is every file that landed more than ``recent_days`` before
+    the newest landing; it is merged as one large batch. Later files are
+    merged one landing day at a time, as a daily incremental job would. The
+    final report fact equals a one-shot load of all files.
+    """
+    from vigilant.streaming.loader import backfill_then_daily
+    from vigilant.streaming.warehouse import StreamingWarehouse
+    wh = StreamingWarehouse(spark, f"{new_work_dir(spark, 'backfill')}/warehouse")
+    backfill_then_daily(pages(spark, folder), wh, recent_days)
+    return wh.fact_event()

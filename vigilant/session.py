@@ -61,15 +61,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df, eager: bool = True):
-    """Materialise ``df`` in the reliable checkpoint folder and return it.
+def cut_lineage(df, purpose: str = "lineage"):
+    """Write ``df`` to a fresh table below the checkpoint folder and return it read back.
 
-    Used where a plan would otherwise be recomputed (for example after a
-    long chain of incremental merges); a reliable checkpoint survives the
-    loss of executors, unlike a local one.
+    Used where later steps must all see exactly the same rows (for example
+    partition-local row numbers) and where recomputing a long plan after an
+    executor loss would be costly. The table lives in the shared checkpoint
+    folder, so it survives the loss of any executor; the plan is computed
+    once (unlike an RDD checkpoint, which computes its input a second time).
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-    return df.checkpoint(eager=eager)
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
