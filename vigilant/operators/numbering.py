@@ -9,8 +9,13 @@ A window ordered over a whole table runs in one task. Instead:
    running total over one row per partition, a table bounded by the
    partition count and therefore safe to broadcast).
 
-The partition-local numbers are checkpointed before the running total is
-taken, so both levels see the same range boundaries even if tasks rerun.
+The partition-local numbers are written to the checkpoint folder before
+the running total is taken, so both levels see the same range boundaries
+even if tasks rerun.
+
+Below a checked size (``single_task_limit`` rows, counted first) the
+numbering is one ordered window instead: a single task is then bounded and
+cheaper than the extra sampling, write and join of the two-level scheme.
 """
 
 from __future__ import annotations
@@ -21,13 +26,20 @@ from pyspark.sql import functions as F
 from vigilant.session import cut_lineage
 
 
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal", start: int = 0,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Number the rows ``start + 1 .. start + n`` in ascending ``order``.
 
     The ordering keys must be unique per row; strings compare by code point.
     """
     spark = df.sparkSession
+    if single_task_limit > 0 and df.limit(single_task_limit + 1).count() <= single_task_limit:
+        number = F.lit(start).cast("long") + F.row_number().over(Window.orderBy(*order)).cast("long")
+        return df.withColumn(name, number)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (df.repartitionByRange(partitions, *order)

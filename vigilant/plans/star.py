@@ -13,7 +13,7 @@ partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,40 +64,52 @@ def named_drugs(fact_drugs: DataFrame, dim: DataFrame) -> DataFrame:
     return fact_drugs.join(d, "drug_id", "inner")
 
 
-@dataclass
 class StarFrames:
-    """Lazily defined tables of one build from pages."""
+    """Tables of one build from parsed pages, each defined on first use.
 
-    parsed: DataFrame
-    copies: DataFrame
-    winners: DataFrame
-    fact_event: DataFrame
-    drug_entries: DataFrame
-    reactions: DataFrame
+    ``revisions="replace"``: only the winning copy of a report supplies its
+    drugs and reactions. ``revisions="accumulate"``: every copy with an id
+    supplies them and they are deduplicated together, so entries that a
+    revision dropped survive.
+    """
+
+    def __init__(self, parsed: DataFrame, revisions: str = REPLACE):
+        self.parsed = parsed
+        self.revisions = revisions
+
+    @cached_property
+    def copies(self) -> DataFrame:
+        return copies_with_id(self.parsed)
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        return winners.winning_copies(self.copies)
+
+    @cached_property
+    def _children_of(self) -> DataFrame:
+        if self.revisions == REPLACE:
+            return self.winners
+        return self.copies.where(F.col("id").isNotNull())
+
+    @cached_property
+    def fact_event(self) -> DataFrame:
+        return fact_event_rows(self.winners)
+
+    @cached_property
+    def drug_entries(self) -> DataFrame:
+        return drug_entries(self._children_of)
+
+    @cached_property
+    def reactions(self) -> DataFrame:
+        return reaction_entries(self._children_of)
 
     def dimension(self, start: int = 0) -> DataFrame:
         return assign_ids(self.drug_entries.select(*PAIR), start)
 
 
 def star_from_parsed(parsed: DataFrame, revisions: str = REPLACE) -> StarFrames:
-    """Star-schema frames of parsed pages.
-
-    ``revisions="replace"``: only the winning copy of a report supplies its
-    drugs and reactions. ``revisions="accumulate"``: every copy with an id
-    supplies them and they are deduplicated together, so entries that a
-    revision dropped survive.
-    """
-    copies = copies_with_id(parsed)
-    winning = winners.winning_copies(copies)
-    children_of = winning if revisions == REPLACE else copies.where(F.col("id").isNotNull())
-    return StarFrames(
-        parsed=parsed,
-        copies=copies,
-        winners=winning,
-        fact_event=fact_event_rows(winning),
-        drug_entries=drug_entries(children_of),
-        reactions=reaction_entries(children_of),
-    )
+    """Star-schema frames of parsed pages (see :class:`StarFrames`)."""
+    return StarFrames(parsed, revisions)
 
 
 def star_from_pages(pages: DataFrame, revisions: str = REPLACE) -> StarFrames:
