@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilant.schemas import DRUG_FIELDS, PATIENT_FIELDS, REACTION_FIELDS, REPORT_FIELDS
-from vigilant.sources.pages import OK, latest_landing
+from vigilant.sources.pages import latest_landing
 
 LINEAGE = ["source_file", "file_date", "page", "position"]
 RAW_REPORT_COLUMNS = REPORT_FIELDS + PATIENT_FIELDS
@@ -30,8 +30,13 @@ def report_copies(parsed: DataFrame, keep_landing: bool = True) -> DataFrame:
     """
     lead = ["source_file", "landed_at", "file_date", "page"] if keep_landing else \
         ["source_file", "file_date", "page"]
-    exploded = parsed.where(F.col("status") == OK).select(
-        *lead, F.posexplode("results").alias("position", "r"))
+    # ``results`` is NULL unless the page parsed. The outer explode plus a
+    # filter on its own output keeps every filter above the parse: a filter
+    # on ``status`` or ``results`` (including the one Spark infers for a
+    # plain explode) would be pushed below the parsing projection and run the
+    # JSON parser once more for every reference to it.
+    exploded = (parsed.select(*lead, F.posexplode_outer("results").alias("position", "r"))
+                .where(F.col("position").isNotNull()))
     return exploded.select(
         *lead, "position",
         *[F.col(f"r.{name}").alias(name) for name in REPORT_FIELDS],

@@ -71,6 +71,23 @@ def is_page_name(name: Column) -> Column:
     return name.rlike(PAGE_NAME)
 
 
+def spread_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the scan gives fewer splits than cores.
+
+    Parsing JSON is the heaviest step of a load. A large landing table has
+    many splits and is parsed where it is read; only a table with fewer
+    splits than the default parallelism (for example one small file with a
+    single row group) is redistributed first, so the raw bodies are never
+    shuffled at scale.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per landed file row: name, landing time, day, page, status, reports.
 
@@ -84,7 +101,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = F.when(is_page_name(name), F.from_json(
         F.col("body"), PAGE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}))
-    df = pages.select(
+    df = spread_parsing(pages).select(
         F.col("file_name").alias("source_file"),
         "landed_at",
         page_day(name).alias("file_date"),
