@@ -19,14 +19,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilant.functions.cleaning import normalize_product, normalize_reaction, normalize_substance
 from vigilant.operators import silver, staging
 from vigilant.operators.dimension import PAIR
+from vigilant.operators.upsert import skip_loaded
+from vigilant.operators.winners import with_report_id
 from vigilant.plans import analytics, audit, quality
 from vigilant.plans.load import run_full_load, run_merge
-from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages
-from vigilant.sources import warehouse as W
-from vigilant.sources.pages import parse_pages, read_page_table
+from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages, star_from_parsed
 from vigilant.session import new_work_dir
+from vigilant.sources import warehouse as W
+from vigilant.sources.pages import latest_landing, parse_pages, read_page_table
+from vigilant.streaming.loader import backfill_then_daily, drain_manifest
+from vigilant.streaming.warehouse import StreamingWarehouse
 
 
 # ---------------------------------------------------------------- inputs
@@ -287,19 +292,15 @@ def skipped_files(spark, folder):
 
 
 def page_report_counts(spark, folder):
-    from vigilant.sources.pages import latest_landing
     return audit.page_report_counts(latest_landing(parse_pages(pages(spark, folder))))
 
 
 def report_versions(spark, folder):
-    from vigilant.operators.winners import with_report_id
     return audit.report_versions(with_report_id(_staged_copies(spark, folder)))
 
 
 def new_ingredient_pairs(spark, folder):
     """Cleaned pairs of not-yet-loaded pages that the dimension lacks, with their usage."""
-    from vigilant.operators.upsert import skip_loaded
-    from vigilant.plans.star import star_from_parsed
     incoming = skip_loaded(parse_pages(pages(spark, folder)), ledger(spark, folder))
     entries = star_from_parsed(incoming).drug_entries
     dim = gold(spark, folder).dim.select(*PAIR)
@@ -310,17 +311,14 @@ def new_ingredient_pairs(spark, folder):
 
 
 def product_name_map(spark, folder):
-    from vigilant.functions.cleaning import normalize_product
     return audit.name_map(stage_drug_rows(spark, folder), "medicinalproduct", normalize_product)
 
 
 def substance_name_map(spark, folder):
-    from vigilant.functions.cleaning import normalize_substance
     return audit.name_map(stage_drug_rows(spark, folder), "activesubstancename", normalize_substance)
 
 
 def reaction_term_map(spark, folder):
-    from vigilant.functions.cleaning import normalize_reaction
     return audit.name_map(stage_reaction_rows(spark, folder), "reactionmeddrapt", normalize_reaction)
 
 
@@ -340,10 +338,8 @@ def unknown_codes(spark, folder):
 
 # ---------------------------------------------------------------- batch-by-batch loads
 
-def drain_batches(spark, folder, size=50) -> "StreamingWarehouse":
+def drain_batches(spark, folder, size=50) -> StreamingWarehouse:
     """All landed files in manifest order, ``size`` per batch, into a ranked warehouse."""
-    from vigilant.streaming.loader import drain_manifest
-    from vigilant.streaming.warehouse import StreamingWarehouse
     root = new_work_dir(spark, "drain")
     wh = StreamingWarehouse(spark, f"{root}/warehouse")
     drain_manifest(pages(spark, folder), wh, f"{root}/batches", size)
@@ -366,8 +362,6 @@ def full_history_backfill(spark, folder, recent_days=30):
     merged one landing day at a time, as a daily incremental job would. The
     final report fact equals a one-shot load of all files.
     """
-    from vigilant.streaming.loader import backfill_then_daily
-    from vigilant.streaming.warehouse import StreamingWarehouse
     wh = StreamingWarehouse(spark, f"{new_work_dir(spark, 'backfill')}/warehouse")
     backfill_then_daily(pages(spark, folder), wh, recent_days)
     return wh.fact_event()

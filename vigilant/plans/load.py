@@ -40,13 +40,17 @@ def _stage(pages: DataFrame, wh: W.Warehouse) -> DataFrame:
 
 def _bookkeeping(staged: DataFrame, star, wh: W.Warehouse, ledger: DataFrame | None) -> LoadReport:
     rejected = (staged.where(F.col("status") == CORRUPT)
-                .groupBy("source_file").agg(F.max("landed_at").alias("landed_at")))
-    wh.write(rejected.withColumnRenamed("source_file", "file_name"), W.REJECTED_FILES)
-    missing = star.copies.where(F.col("id").isNull()).count()
+                .groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+                .withColumnRenamed("source_file", "file_name"))
+    _, missing = W.run_together([
+        lambda: wh.write(rejected, W.REJECTED_FILES),
+        lambda: star.copies.where(F.col("id").isNull()).count(),
+    ])
     loaded = (staged.where(F.col("status").isin(OK, EMPTY))
               .select(F.col("source_file").alias("file_name")))
     if ledger is not None:
         loaded = ledger.select("file_name").unionByName(loaded)
+    # The ledger is written last: only after every table of the load exists.
     new_ledger = wh.write(loaded.distinct(), W.LOAD_LEDGER)
     report = LoadReport(
         loaded_files=new_ledger.count(),
@@ -67,9 +71,11 @@ def run_full_load(pages: DataFrame, wh: W.Warehouse, revisions: str = REPLACE) -
     star.winners.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dim = wh.write(star.dimension(0), W.DIM_DRUG_INGREDIENT)
-        wh.write(key_drugs(star.drug_entries, dim), W.FACT_EVENT_DRUG)
-        wh.write(star.fact_event, W.FACT_EVENT)
-        wh.write(star.reactions, W.FACT_EVENT_REACTION)
+        W.run_together([
+            lambda: wh.write(key_drugs(star.drug_entries, dim), W.FACT_EVENT_DRUG),
+            lambda: wh.write(star.fact_event, W.FACT_EVENT),
+            lambda: wh.write(star.reactions, W.FACT_EVENT_REACTION),
+        ])
         return _bookkeeping(staged, star, wh, ledger=None)
     finally:
         star.winners.unpersist()
@@ -90,11 +96,14 @@ def run_merge(pages: DataFrame, ledger: DataFrame, gold: W.GoldTables, wh: W.War
         _, dim = append_pairs(gold.dim, star.drug_entries)
         dim = wh.write(dim, W.DIM_DRUG_INGREDIENT)
         drugs = key_drugs(star.drug_entries, dim).withColumn("event_id", F.col("event_id").cast("long"))
-        wh.write(replace_children(gold.drugs, drugs, incoming_ids), W.FACT_EVENT_DRUG)
         events = star.fact_event.withColumn("id", F.col("id").cast("long"))
-        wh.write(upsert_by_key(gold.events, events, "id"), W.FACT_EVENT)
         reactions = star.reactions.withColumn("event_id", F.col("event_id").cast("long"))
-        wh.write(replace_children(gold.reactions, reactions, incoming_ids), W.FACT_EVENT_REACTION)
+        W.run_together([
+            lambda: wh.write(replace_children(gold.drugs, drugs, incoming_ids), W.FACT_EVENT_DRUG),
+            lambda: wh.write(upsert_by_key(gold.events, events, "id"), W.FACT_EVENT),
+            lambda: wh.write(replace_children(gold.reactions, reactions, incoming_ids),
+                             W.FACT_EVENT_REACTION),
+        ])
         return _bookkeeping(staged, star, wh, ledger=ledger)
     finally:
         star.winners.unpersist()

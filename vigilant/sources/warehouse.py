@@ -8,6 +8,8 @@ never overwrite a folder they are still reading.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,20 @@ class Warehouse:
         return self.read(table)
 
 
+def run_together(actions: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions (such as writes) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes that do not depend on each other overlap instead of
+    waiting for one another. The first failure is raised after all finish.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 @dataclass(frozen=True)
 class GoldTables:
     """The four star-schema tables of an existing warehouse."""

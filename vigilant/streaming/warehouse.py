@@ -54,6 +54,7 @@ from vigilant.schemas import (
     RANK_FIELDS,
 )
 from vigilant.sources.pages import CORRUPT, parse_pages
+from vigilant.sources.warehouse import run_together
 
 COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, COMMITS = (
     "copies", "drugs", "reactions", "dim", "monthly", "rejected", "_commits")
@@ -120,10 +121,10 @@ class StreamingWarehouse:
             try:
                 entries = drug_entries(applied)
                 self.write_dimension(entries, batch_id)
-                self.write_facts(applied, entries, reaction_entries(applied), replaced, batch_id)
                 rejected = (parsed.where(F.col("status") == CORRUPT)
                             .select(F.col("source_file").alias("file_name"), "landed_at"))
-                self._write(rejected, REJECTED, batch_id)
+                self.write_facts(applied, entries, reaction_entries(applied), replaced, batch_id,
+                                 rejected)
                 self.commit(batch_id, mark)
             finally:
                 applied.unpersist()
@@ -158,17 +159,19 @@ class StreamingWarehouse:
         self._write(added, DIM, batch_id)
 
     def write_facts(self, applied: DataFrame, entries: DataFrame, reactions: DataFrame,
-                    replaced: DataFrame, batch_id: int) -> None:
+                    replaced: DataFrame, batch_id: int, rejected: DataFrame | None = None) -> None:
+        """Write the batch's facts, monthly changes and rejected files (as concurrent jobs)."""
         dim = self._log(DIM).where(F.col("batch_id") <= F.lit(batch_id)).select(*DIM_COLUMNS)
-        self._write(key_drugs(entries, dim), DRUGS, batch_id)
-        self._write(reactions, REACTIONS, batch_id)
         copies = (applied.select(*RANK_FIELDS, *report_columns(id_col="id"))
                   .withColumn("month", truncate_month("transmission_date")))
-        self._write(copies, COPIES, batch_id)
         delta = (copies.select("month", F.lit(1).alias("delta"))
                  .unionByName(replaced.select("month", F.lit(-1).alias("delta")))
                  .groupBy("month").agg(F.sum("delta").cast("long").alias("delta")))
-        self._write(delta, MONTHLY, batch_id)
+        writes = [(key_drugs(entries, dim), DRUGS), (reactions, REACTIONS), (copies, COPIES),
+                  (delta, MONTHLY)]
+        if rejected is not None:
+            writes.append((rejected, REJECTED))
+        run_together([lambda df=df, log=log: self._write(df, log, batch_id) for df, log in writes])
 
     def commit(self, batch_id: int, mark: str | None = None) -> None:
         marker = self.spark.createDataFrame([(mark,)], T.StructType([T.StructField("mark", T.StringType())]))
