@@ -94,3 +94,8 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
     assert len(got) == len(want) and not missing and not extra, (
         f"{len(got)} rows vs {len(want)} expected; "
         f"missing {missing[:5]}; unexpected {extra[:5]}")
+
+
+@pytest.fixture(scope="session")
+def data_root_small() -> str:
+    return str(data_root() / "sf0.001")
