@@ -7,6 +7,7 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import math
+from collections import Counter
 import os
 import tempfile
 from pathlib import Path
@@ -89,8 +90,8 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
         assert spark_df.columns == columns
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
+    missing = list((Counter(want) - Counter(got)).elements())
+    extra = list((Counter(got) - Counter(want)).elements())
     assert len(got) == len(want) and not missing and not extra, (
         f"{len(got)} rows vs {len(want)} expected; "
         f"missing {missing[:5]}; unexpected {extra[:5]}")
