@@ -2,20 +2,16 @@
 
 A window ordered over a whole table runs in one task. Instead:
 
-1. range-partition the rows on the ordering keys, so every partition holds
-   a contiguous slice of the global order, and number rows inside each
-   partition;
-2. add to each partition the number of rows in all earlier partitions (a
+1. range-partition the rows on the ordering keys and sort each partition, so
+   that every partition holds a contiguous slice of the global order;
+   ``monotonically_increasing_id`` then holds the partition and the row's
+   position in it;
+2. add to each position the number of rows in all earlier partitions (a
    running total over one row per partition, a table bounded by the
    partition count and therefore safe to broadcast).
 
-The partition-local numbers are written to the checkpoint folder before
-the running total is taken, so both levels see the same range boundaries
-even if tasks rerun.
-
-Below a checked size (``single_task_limit`` rows, counted first) the
-numbering is one ordered window instead: a single task is then bounded and
-cheaper than the extra sampling, write and join of the two-level scheme.
+The positions are written to the checkpoint folder before the running total is
+taken, so both steps see the same range boundaries even if tasks rerun.
 """
 
 from __future__ import annotations
@@ -25,34 +21,27 @@ from pyspark.sql import functions as F
 
 from vigilant.session import cut_lineage
 
-
-SINGLE_TASK_LIMIT = 1_000_000
+# monotonically_increasing_id keeps the position in the lower 33 bits.
+POSITION_BITS = 33
 
 
 def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal", start: int = 0,
-                  partitions: int | None = None,
-                  single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Number the rows ``start + 1 .. start + n`` in ascending ``order``.
 
     The ordering keys must be unique per row; strings compare by code point.
     """
-    spark = df.sparkSession
-    if single_task_limit > 0 and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        number = F.lit(start).cast("long") + F.row_number().over(Window.orderBy(*order)).cast("long")
-        return df.withColumn(name, number)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (df.repartitionByRange(partitions, *order)
-             .withColumn("_part", F.spark_partition_id()))
-    local = local.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order)))
-    local = cut_lineage(local)
-    offsets = (local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_part", F.sum("_n").over(
-                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-                   .alias("_before")))
-    number = (F.lit(start).cast("long") + F.coalesce(F.col("_before"), F.lit(0)).cast("long")
-              + F.col("_local").cast("long"))
-    return (local.join(F.broadcast(offsets), "_part")
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = cut_lineage(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+                        .withColumn("_order_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_order_place", POSITION_BITS)
+    offsets = (local.groupBy(part.alias("_order_part")).agg(F.count(F.lit(1)).alias("_order_n"))
+               .select("_order_part", F.sum("_order_n").over(
+                   Window.orderBy("_order_part").rowsBetween(Window.unboundedPreceding, -1))
+                   .alias("_order_before")))
+    number = (F.lit(start + 1).cast("long") + F.coalesce(F.col("_order_before"), F.lit(0)).cast("long")
+              + F.col("_order_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)))
+    return (local.withColumn("_order_part", part).join(F.broadcast(offsets), "_order_part")
             .withColumn(name, number)
-            .drop("_part", "_local", "_before"))
+            .drop("_order_part", "_order_place", "_order_before"))
