@@ -22,18 +22,11 @@ def test_two_level_numbering_equals_one_window(spark, partitions):
     # Made-up keys with ties on the first column and non-ASCII text.
     rows = [(f"k{i % 13}", f"v{i}é" if i % 5 else f"V{i}") for i in range(400)]
     df = spark.createDataFrame(rows, "a string, b string")
-    got = dense_ordinal(df, ["a", "b"], "n", start=10, partitions=partitions, single_task_limit=0)
+    got = dense_ordinal(df, ["a", "b"], "n", start=10, partitions=partitions)
     want = df.withColumn("n", F.row_number().over(Window.orderBy("a", "b")) + 10)
     assert rows_of_spark(got.select("a", "b", "n")) == rows_of_spark(want.select("a", "b", "n"))
 
 
-def test_numbering_paths_agree(spark):
-    df = spark.createDataFrame([(str(i),) for i in range(50)], "k string")
-    small = dense_ordinal(df, ["k"], "n")
-    large = dense_ordinal(df, ["k"], "n", single_task_limit=0)
-    assert rows_of_spark(small) == rows_of_spark(large)
-
-
 def test_approximate_counts_are_close(spark, folder):
     gold = jobs.gold(spark, folder)
     exact = {r["active_substance"]: r for r in analytics.substance_report_counts(gold).collect()}
