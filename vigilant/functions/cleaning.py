@@ -40,7 +40,7 @@ BACKSLASH = "\\\\"  # replacement text for one literal backslash
 # Separators (slashes, commas, the word "and") become one backslash.
 SEPARATORS = (rf"[\\/]+|{WS}*(,|{NOT_AFTER_WORD}and{NOT_BEFORE_WORD}){WS}*", BACKSLASH)
 # One trailing release form or dose suffix is dropped.
-TRAILING_SUFFIX = (rf"(?i){WS}+(xr|er|sr|cr|dr|ir|xl|[0-9]+{WS}*mg|[0-9]+{WS}*ml){WS}*\z", "")
+TRAILING_SUFFIX = (rf"{WS}+(xr|er|sr|cr|dr|ir|xl|[0-9]+{WS}*mg|[0-9]+{WS}*ml){WS}*\z", "")
 # Anything but lower-case letters, digits, spaces, hyphens and backslashes goes.
 PRODUCT_PUNCTUATION = (r"[^a-z0-9 \t\n\f\r\-\\]", "")
 # Standalone numbers go; digits inside a word stay.
@@ -96,7 +96,7 @@ def normalize_product(c) -> Column:
 
 def clean_substance_raw(c) -> Column:
     """Three-step clean-up of a substance name; punctuation and inner spacing stay."""
-    return trim_spaces(F.lower(_apply_steps(F.lower(trim_spaces(c)), SUBSTANCE_STEPS)))
+    return trim_spaces(_apply_steps(F.lower(trim_spaces(c)), SUBSTANCE_STEPS))
 
 
 def normalize_substance(c) -> Column:

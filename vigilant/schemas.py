@@ -12,8 +12,6 @@ from pyspark.sql import types as T
 
 S = T.StringType()
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Report leaves, in the order the staging tables list them.
 REPORT_FIELDS = [
     "safetyreportid",
@@ -58,10 +56,7 @@ REPORT_STRUCT = T.StructType(
     [T.StructField(name, S) for name in REPORT_FIELDS]
     + [T.StructField("patient", PATIENT_STRUCT)]
 )
-PAGE_SCHEMA = T.StructType([
-    T.StructField("results", T.ArrayType(REPORT_STRUCT)),
-    T.StructField(CORRUPT_COLUMN, S),
-])
+PAGE_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(REPORT_STRUCT))])
 
 # Gold tables of the star schema (column order is part of the contract).
 FACT_EVENT_COLUMNS = [

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilant.schemas import CORRUPT_COLUMN, PAGE_SCHEMA
+from vigilant.schemas import PAGE_SCHEMA
 
 # A page file name: transmission day, page number, ".json".
 PAGE_NAME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]+)\.json\z"
@@ -71,21 +71,10 @@ def is_page_name(name: Column) -> Column:
     return name.rlike(PAGE_NAME)
 
 
-def spread_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the scan gives fewer splits than cores.
-
-    Parsing JSON is the heaviest step of a load. A large landing table has
-    many splits and is parsed where it is read; only a table with fewer
-    splits than the default parallelism (for example one small file with a
-    single row group) is redistributed first, so the raw bodies are never
-    shuffled at scale.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+def is_one_object(body: Column) -> Column:
+    """Whether a body is exactly one valid JSON object, with only white space around it."""
+    return (F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+            & body.rlike(r"^\s*\{"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -95,13 +84,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     valid page whose ``results`` is absent, NULL or empty, ``corrupt`` for a
     page name whose body is not one JSON object, and ``not_a_page`` for any
     other file name. ``results`` is NULL unless the status is ``ok`` or
-    ``empty``. Bodies of non-page files are never parsed.
+    ``empty``. Bodies of non-page files are never parsed. A field of an
+    unexpected type is read as NULL; the rest of its page stays.
     """
     name = F.col("file_name")
-    parsed = F.when(is_page_name(name), F.from_json(
-        F.col("body"), PAGE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}))
-    df = spread_parsing(pages).select(
+    parsed = F.when(is_page_name(name) & is_one_object(F.col("body")),
+                    F.from_json(F.col("body"), PAGE_SCHEMA, {"mode": "PERMISSIVE"}))
+    df = pages.select(
         F.col("file_name").alias("source_file"),
         "landed_at",
         page_day(name).alias("file_date"),
@@ -109,7 +98,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         is_page_name(name).alias("_is_page"),
         parsed.alias("_parsed"),
     )
-    valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+    valid = F.col("_parsed").isNotNull()
     results = F.col("_parsed.results")
     status = (F.when(~F.col("_is_page"), F.lit(NOT_A_PAGE))
               .when(~valid, F.lit(CORRUPT))
