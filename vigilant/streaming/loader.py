@@ -46,35 +46,39 @@ def manifest_batches(pages: DataFrame, size: int = DEFAULT_FILES_PER_BATCH) -> D
 
 def drain_manifest(pages: DataFrame, warehouse: StreamingWarehouse, staging: str,
                    size: int = DEFAULT_FILES_PER_BATCH) -> None:
-    """Process all landed files in manifest order, ``size`` files per batch.
+    """Load all files that are not loaded yet, in manifest order, ``size`` files per batch.
 
     The files are first written once, partitioned by batch number, so that
-    each batch reads only its own partition. Batches already committed are
-    skipped, so a restart resumes after the last committed batch.
+    each batch reads only its own partition. A restart continues with the files
+    that no committed batch holds: those after the recorded mark, and late ones
+    that sort before it.
     """
     spark = pages.sparkSession
+    pages = warehouse.not_loaded(pages)
+    if pages.isEmpty():
+        return
     batches = manifest_batches(pages, size)
     numbered = pages.join(batches.select(F.col("source_file").alias("file_name"), "batch_no"),
                           "file_name")
-    numbered.write.mode("overwrite").partitionBy("batch_no").parquet(staging)
+    numbered.repartition("batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(staging)
     staged = spark.read.parquet(staging)
-    marks = {r["batch_no"]: r["mark"] for r in
-             batches.groupBy("batch_no").agg(F.max_by("source_file", "ordinal").alias("mark")).collect()}
-    done = set(warehouse.committed_batches())
-    for batch_no in sorted(marks):
-        if batch_no in done:
-            continue
-        batch = staged.where(F.col("batch_no") == F.lit(batch_no)).select(*PAGE_COLUMNS)
-        warehouse.process_batch(batch, int(batch_no), mark=marks[batch_no])
+    marks = (staged.select("batch_no", "file_name").join(
+        batches.select(F.col("source_file").alias("file_name"), "ordinal"), "file_name")
+        .groupBy("batch_no").agg(F.max_by("file_name", "ordinal").alias("mark")).orderBy("batch_no"))
+    for row in marks.collect():  # one row per batch
+        batch = staged.where(F.col("batch_no") == F.lit(row["batch_no"])).select(*PAGE_COLUMNS)
+        warehouse.load_new(batch, row["mark"])
 
 
 def backfill_then_daily(pages: DataFrame, warehouse: StreamingWarehouse, recent_days: int = 30) -> None:
-    """Merge the history as one batch, then each later landing day as its own batch.
+    """Load the history as one batch, then each later landing day as its own batch.
 
-    Batch 0 holds every file that landed before the cut-off (``recent_days``
-    before the newest landing); each following batch holds one landing day.
-    Days already committed are skipped on a rerun.
+    The first batch holds every file that landed before the cut-off
+    (``recent_days`` before the newest landing); each following batch holds one
+    landing day. Only files that are not loaded yet are read, so a rerun with
+    more days loads just those.
     """
+    pages = warehouse.not_loaded(pages)
     newest = pages.agg(F.max("landed_at").alias("t")).first()["t"]
     if newest is None:
         return
@@ -82,9 +86,6 @@ def backfill_then_daily(pages: DataFrame, warehouse: StreamingWarehouse, recent_
     day = F.to_date("landed_at")
     recent = (pages.where(day > cutoff).select(day.alias("d")).distinct()
               .orderBy("d").collect())
-    done = set(warehouse.committed_batches())
-    if 0 not in done:
-        warehouse.process_batch(pages.where(day <= cutoff), 0)
-    for number, row in enumerate(recent, start=1):
-        if number not in done:
-            warehouse.process_batch(pages.where(day == F.lit(row["d"])), number)
+    warehouse.load_new(pages.where(day <= cutoff))
+    for row in recent:
+        warehouse.load_new(pages.where(day == F.lit(row["d"])))

@@ -16,7 +16,9 @@ logs and then a commit marker:
     report-count changes per transmission month (+1 for the applied copy,
     -1 for the copy it replaced);
 ``rejected``
-    page files of the batch whose body is not one JSON object.
+    page files of the batch whose body is not one JSON object;
+``files``
+    the names of all files of the batch.
 
 The current warehouse is then a pure function of the committed logs: each
 report's highest-ranked stored copy, its children from the same batch, the
@@ -27,6 +29,11 @@ rerun after a failure: it reads only earlier batches and overwrites only its
 own partitions. Readers see committed batches only, so a batch that failed
 half-way is never visible.
 
+:meth:`StreamingWarehouse.load_new` loads the files that no committed batch
+holds yet, as the next batch. A stream that repeats a batch after a restart, or
+starts again from a new checkpoint, therefore neither rewrites nor repeats
+anything, and files that land late are loaded whatever their names.
+
 Each batch reads the ``(id, rank)`` columns of earlier copies for the ids it
 brings, not whole tables, and writes only what changed, so the cost of a
 batch grows with the batch, not with the history (apart from that narrow
@@ -56,8 +63,8 @@ from vigilant.schemas import (
 from vigilant.sources.pages import CORRUPT, parse_pages
 from vigilant.sources.warehouse import run_together
 
-COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, COMMITS = (
-    "copies", "drugs", "reactions", "dim", "monthly", "rejected", "_commits")
+COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, COMMITS = (
+    "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "_commits")
 
 
 class StreamingWarehouse:
@@ -79,8 +86,10 @@ class StreamingWarehouse:
     def _log(self, log: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(log))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def committed_batches(self) -> list[int]:
         """Ids of batches whose commit marker exists (a list bounded by the batch count)."""
@@ -111,6 +120,19 @@ class StreamingWarehouse:
 
     # ------------------------------------------------------------ one batch
 
+    def not_loaded(self, pages: DataFrame) -> DataFrame:
+        """The landed files whose names no committed batch holds."""
+        files = self._committed(FILES)
+        return pages if files is None else pages.join(files.select("file_name"), "file_name", "left_anti")
+
+    def load_new(self, pages: DataFrame, mark: str | None = None) -> bool:
+        """Load those of ``pages`` that are not loaded yet as the next batch, if there are any."""
+        fresh = self.not_loaded(pages)
+        if fresh.isEmpty():
+            return False
+        self.process_batch(fresh, max(self.committed_batches(), default=-1) + 1, mark)
+        return True
+
     def process_batch(self, pages: DataFrame, batch_id: int, mark: str | None = None) -> None:
         """Merge one batch of landed files (file_name, landed_at, body) and commit it."""
         parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,6 +147,7 @@ class StreamingWarehouse:
                             .select(F.col("source_file").alias("file_name"), "landed_at"))
                 self.write_facts(applied, entries, reaction_entries(applied), replaced, batch_id,
                                  rejected)
+                self._write(parsed.select(F.col("source_file").alias("file_name")).distinct(), FILES, batch_id)
                 self.commit(batch_id, mark)
             finally:
                 applied.unpersist()
@@ -178,8 +201,8 @@ class StreamingWarehouse:
         self._write(marker, COMMITS, batch_id)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` entry point."""
-        self.process_batch(pages, batch_id)
+        """``foreachBatch`` entry point; the stream's own batch number plays no part."""
+        self.load_new(pages)
 
     # ------------------------------------------------------------ current state
 
