@@ -24,12 +24,12 @@ from vigilant.operators import silver, staging
 from vigilant.operators.dimension import PAIR
 from vigilant.operators.upsert import skip_loaded
 from vigilant.operators.winners import with_report_id
-from vigilant.plans import analytics, audit, quality
+from vigilant.plans import analytics, audit, quality, signals
 from vigilant.plans.load import run_full_load, run_merge
 from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages, star_from_parsed
 from vigilant.session import new_work_dir
 from vigilant.sources import warehouse as W
-from vigilant.sources.pages import latest_landing, parse_pages, read_page_table
+from vigilant.sources.pages import CORRUPT, latest_landing, parse_pages, read_page_table
 from vigilant.streaming.loader import backfill_then_daily, drain_manifest
 from vigilant.streaming.warehouse import StreamingWarehouse
 
@@ -365,3 +365,16 @@ def full_history_backfill(spark, folder, recent_days=30):
     wh = StreamingWarehouse(spark, f"{new_work_dir(spark, 'backfill')}/warehouse")
     backfill_then_daily(pages(spark, folder), wh, recent_days)
     return wh.fact_event()
+
+
+# ---------------------------------------------------------------- files and signals
+
+def rejected_files(spark, folder):
+    """Page files whose latest landing is not one JSON object, to be fetched again."""
+    latest = latest_landing(parse_pages(pages(spark, folder)))
+    return latest.where(F.col("status") == CORRUPT).select(
+        F.col("source_file").alias("file_name"), "landed_at")
+
+
+def substance_reaction_signals(spark, folder):
+    return signals.substance_reaction_signals(gold(spark, folder))

@@ -96,9 +96,15 @@ def serious_report_drugs(gold: GoldTables) -> DataFrame:
             .distinct())
 
 
-def pair_report_rows(gold: GoldTables) -> DataFrame:
-    """(drug_a, drug_b, event_id) for every two drugs of a serious report, a.drug_id < b.drug_id."""
+def pair_report_rows(gold: GoldTables, substance: str | None = None) -> DataFrame:
+    """(drug_a, drug_b, event_id) for every two drugs of a serious report, a.drug_id < b.drug_id.
+
+    With ``substance``, only reports that hold it are paired.
+    """
     d = serious_report_drugs(gold)
+    if substance is not None:
+        d = d.join(d.where(F.col("active_substance") == substance).select("event_id").distinct(),
+                   "event_id", "left_semi")
     a = d.select(F.col("event_id"), F.col("drug_id").alias("a_id"),
                  F.col("active_substance").alias("drug_a"))
     b = d.select(F.col("event_id").alias("b_event"), F.col("drug_id").alias("b_id"),
@@ -107,9 +113,9 @@ def pair_report_rows(gold: GoldTables) -> DataFrame:
     return pairs.select("drug_a", "drug_b", "event_id")
 
 
-def co_reported_pairs_all(gold: GoldTables) -> DataFrame:
+def co_reported_pairs_all(gold: GoldTables, substance: str | None = None) -> DataFrame:
     """Distinct serious reports per (substance of the lower drug id, substance of the higher)."""
-    return (pair_report_rows(gold).distinct()
+    return (pair_report_rows(gold, substance).distinct()
             .groupBy("drug_a", "drug_b")
             .agg(F.count(F.lit(1)).cast("long").alias("co_reported_events")))
 
@@ -121,7 +127,7 @@ def co_reported_pairs(gold: GoldTables, k: int = TOP_K) -> DataFrame:
 def co_reported_pairs_for_substance(gold: GoldTables, substance: str) -> DataFrame:
     """Every pair that involves the substance on either side."""
     s = F.lit(substance)
-    return co_reported_pairs_all(gold).where((F.col("drug_a") == s) | (F.col("drug_b") == s))
+    return co_reported_pairs_all(gold, substance).where((F.col("drug_a") == s) | (F.col("drug_b") == s))
 
 
 def co_reported_pairs_canonical(gold: GoldTables, k: int = TOP_K) -> DataFrame:

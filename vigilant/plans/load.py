@@ -27,11 +27,16 @@ from vigilant.sources.pages import CORRUPT, EMPTY, OK, parse_pages
 
 @dataclass
 class LoadReport:
-    """What a load did: files loaded and rejected, and reports left out for a missing id."""
+    """What one load did: files loaded and rejected, and reports left out.
+
+    Reports are left out for a missing id, or for an id that is no number of
+    the id column's range. A page that landed several times counts once.
+    """
 
     loaded_files: int
     corrupt_files: int
     missing_id_reports: int
+    unusable_id_reports: int
 
 
 def _stage(pages: DataFrame, wh: W.Warehouse) -> DataFrame:
@@ -44,22 +49,27 @@ def _bookkeeping(staged: DataFrame, star, wh: W.Warehouse, ledger: DataFrame | N
                 .withColumnRenamed("source_file", "file_name"))
     _, missing = W.run_together([
         lambda: wh.write(rejected, W.REJECTED_FILES),
-        lambda: star.copies.where(F.col("id").isNull()).count(),
+        lambda: (star.copies.where(F.col("id").isNull())
+                 .select("source_file", "position", F.col("safetyreportid").isNull().alias("missing"))
+                 .distinct().groupBy("missing").count().collect()),
     ])
+    missing = {r["missing"]: r["count"] for r in missing}
     loaded = (staged.where(F.col("status").isin(OK, EMPTY))
-              .select(F.col("source_file").alias("file_name")))
+              .select(F.col("source_file").alias("file_name")).distinct())
+    loaded_files = loaded.count()
     if ledger is not None:
         loaded = ledger.select("file_name").unionByName(loaded)
     # The ledger is written last: only after every table of the load exists.
-    new_ledger = wh.write(loaded.distinct(), W.LOAD_LEDGER)
+    wh.write(loaded.distinct(), W.LOAD_LEDGER)
     report = LoadReport(
-        loaded_files=new_ledger.count(),
+        loaded_files=loaded_files,
         corrupt_files=wh.read(W.REJECTED_FILES).count(),
-        missing_id_reports=missing,
+        missing_id_reports=missing.get(True, 0),
+        unusable_id_reports=missing.get(False, 0),
     )
     summary = wh.spark.createDataFrame(
-        [(report.loaded_files, report.corrupt_files, report.missing_id_reports)],
-        "loaded_files long, corrupt_files long, missing_id_reports long")
+        [(report.loaded_files, report.corrupt_files, report.missing_id_reports, report.unusable_id_reports)],
+        "loaded_files long, corrupt_files long, missing_id_reports long, unusable_id_reports long")
     wh.write(summary, W.LOAD_SUMMARY)
     return report
 

@@ -46,9 +46,14 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
+def _outside_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Rows whose ``column`` is neither NULL nor one of ``values``."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
+
+
 def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
     """Distinct non-NULL values outside ``values``: (value, n)."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
+    return (_outside_values(df, column, values)
             .groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -118,7 +123,7 @@ def quality_report(gold: GoldTables) -> DataFrame:
             parent_table, key = PARENTS[(table, column)]
             failing = check_relationships(tables[table], column, tables[parent_table], key)
         elif check == "accepted_values":
-            failing = check_accepted_values(tables[table], column, ACCEPTED_DRUG_ROLES)
+            failing = _outside_values(tables[table], column, ACCEPTED_DRUG_ROLES)
         else:
             continue
         parts.append(_one(table, column, failing).withColumn("check_name", F.lit(check)))
