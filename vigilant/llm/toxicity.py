@@ -186,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     clean, toxic = (total["clean"], total["toxic"]) if total else (0, 0)
     if not clean or not toxic:  # nothing to tell apart: the word lists count alike
         weights = {w: 1.0 for w, s in symbols.items() if s in (INSULT, THREAT)}
-        return Model(Lexicon(symbols, weights), np.array([-3.0, 3.0, -1.0, -1.0, 0.5, 0.0]))
+        return Model(Lexicon(symbols, weights), np.array([-3.0, 6.0, -1.0, -1.0, 0.5, 0.0]))
 
     # Candidates are stems whose excess in toxic texts is beyond what so many repeated stems
     # give by chance.
