@@ -7,7 +7,7 @@ for any two positions i and j there is a shift k below the period for which
 i + k and j + k are both in the cover. Two equal windows therefore share an
 anchor at the same place within them. Once the anchors that occur twice are
 known, they are extended: only the windows around them are hashed and counted,
-with 128 bits, over the whole corpus. Words of a window that also starts
+with 96 bits, over the whole corpus. Words of a window that also starts
 anywhere else are removed.
 
 Counts are summed before rows meet, so a passage that many documents share
@@ -75,20 +75,20 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_hashes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of the windows at ``starts``."""
-    return (windows(words, WINDOW)[starts].view(np.int64),
-            windows(mixed(words + np.uint64(0xA5A5A5A5)), WINDOW)[starts].view(np.int64))
+    """Two independent hashes of the windows at ``starts``, of 64 and 32 bits."""
+    other = windows(mixed(words + np.uint64(0xA5A5A5A5)), WINDOW)[starts] >> np.uint64(32)
+    return windows(words, WINDOW)[starts].view(np.int64), other.astype(np.uint32).view(np.int32)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        key1, key2, texts, places = batch.columns
+        doc, texts, places = batch.columns
         for row in range(batch.num_rows):
             words = word_hashes((texts[row].as_py() or "").encode())
             starts = around(np.array(places[row].as_py(), np.int64), len(words))
             high, low = _window_hashes(words, starts)
-            yield _batch(high=high, low=low, _key1=np.full(len(starts), key1[row].as_py()),
-                         _key2=np.full(len(starts), key2[row].as_py()), start=starts.astype(np.int32))
+            yield _batch(high=high, low=low, doc=np.full(len(starts), doc[row].as_py()),
+                         start=starts.astype(np.int32))
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -103,13 +103,15 @@ def repeated_windows(docs: DataFrame, text_col: str = "text", id_col: str = "doc
                       "repeated-anchors")
     found = keyed.transform(mapped, _anchor_rows, "anchor long, _key1 long, _key2 long, place int")
     places = staged(found.join(repeated, "anchor").groupBy(*ROW_KEY).agg(
-        F.collect_set("place").alias("places")), "anchor-places")  # as long as the document at most
-    around_anchors = staged(keyed.join(places, ROW_KEY).transform(
-        mapped, _window_rows, "high long, low long, _key1 long, _key2 long, start int"), "windows")
+        F.collect_set("place").alias("places"))  # as long as the document at most
+        .withColumn("doc", F.monotonically_increasing_id()), "anchor-places")
+    around_anchors = staged(keyed.join(places, ROW_KEY).select("doc", "text", "places").transform(
+        mapped, _window_rows, "high long, low int, doc long, start int"), "windows")
     twice = staged(around_anchors.groupBy("high", "low").count().where("count > 1").select("high", "low"),
                    "repeated-windows")
-    return staged(around_anchors.join(twice, ["high", "low"]).groupBy(*ROW_KEY).agg(
-        F.collect_set("start").alias("starts")), "repeated-starts")
+    starts = around_anchors.join(twice, ["high", "low"]).groupBy("doc").agg(
+        F.collect_set("start").alias("starts"))
+    return staged(places.select("doc", *ROW_KEY).join(starts, "doc").drop("doc"), "repeated-starts")
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
