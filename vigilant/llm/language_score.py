@@ -29,7 +29,7 @@ from vigilant.llm.context_tree import END, ContextTree, weighted_tree
 from vigilant.llm.wordhash import WHITE, word_hashes
 
 DEPTH = 5
-NODES = 1 << 16
+NODES = 1 << 15
 FREQUENT = 1 << 17
 WORD, GRAM = 0, 1
 END_WORD = np.int64(-1)
@@ -75,7 +75,7 @@ class _Counts:
     def add(self, keys: np.ndarray) -> None:
         self.parts.append(np.unique(keys, return_counts=True))
         self.size += len(self.parts[-1][0])
-        if self.size > 3_000_000:
+        if self.size > 1_500_000:
             merged = self.merged()
             self.parts, self.size = [merged], 0
 
