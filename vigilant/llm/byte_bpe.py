@@ -2,8 +2,8 @@
 
 A text is split by the vocabulary's pattern, and each match is merged alone.
 Merging follows a rank queue: for every rank a bucket lists the positions
-where that merge was possible, and a bitmap in levels of 64-bit words marks
-the ranks whose bucket is filled. Find-first-set from the top level down gives
+where that merge was possible, and a bitmap in two levels marks the ranks
+whose bucket is filled. Find-first-set in the upper and then the lower level gives
 the lowest rank at once; positions are linked, so a merge touches only its two
 neighbours; entries that an earlier merge has made stale are skipped. The time
 is linear in the length of a match, also for very long ones.
@@ -29,7 +29,7 @@ from vigilant.llm.common import mapped
 
 # How the vocabularies split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 REMEMBERED_CHARS = 64
 
 
@@ -39,17 +39,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+WORD_BITS = 8  # a word of the bitmap has 2 ** 8 bits
+
+
 class RankQueue:
-    """Positions by merge rank; the lowest filled rank is found through a bitmap hierarchy."""
+    """Positions by merge rank; the lowest filled rank is found through a bitmap in two levels."""
 
     def __init__(self, ranks: int):
-        self.levels: list[list[int]] = []
-        size = ranks
-        while True:
-            size = (size + 63) // 64
-            self.levels.append([0] * size)
-            if size == 1:
-                break
+        self.words = [0] * ((ranks >> WORD_BITS) + 1)
+        self.filled = 0  # which words have a bit set
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
@@ -58,35 +56,30 @@ class RankQueue:
             bucket.append(position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            filled = level[word]
-            level[word] = filled | bit
-            if filled:
-                break
-            rank = word
+        word = rank >> WORD_BITS
+        self.words[word] |= 1 << (rank & ((1 << WORD_BITS) - 1))
+        self.filled |= 1 << word
 
     def pop(self) -> tuple[int, list[int]] | None:
         """Remove and return the lowest filled rank with its positions."""
-        rank = 0
-        if not self.levels[-1][0]:
+        filled = self.filled
+        if not filled:
             return None
-        for level in reversed(self.levels):
-            word = level[rank]
-            rank = (rank << 6) | ((word & -word).bit_length() - 1)
-        at = rank
-        for level in self.levels:
-            level[at >> 6] &= ~(1 << (at & 63))
-            if level[at >> 6]:
-                break
-            at >>= 6
+        word = (filled & -filled).bit_length() - 1
+        bits = self.words[word]
+        lowest = bits & -bits
+        self.words[word] = bits = bits ^ lowest
+        if not bits:
+            self.filled = filled & (filled - 1)
+        rank = (word << WORD_BITS) + lowest.bit_length() - 1
         return rank, self.buckets.pop(rank)
 
 
 class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+        self.none = max(ranks.values(), default=0) + 1  # no token has this rank
+        self.queue = RankQueue(self.none)
         self.known: dict[str, bytes] = {}
         self.matches = regex.compile(SPLIT_PATTERN).findall
 
@@ -109,35 +102,41 @@ class Encoder:
         ranks, queue = self.ranks, self.queue
         if (whole := ranks.get(piece)) is not None:
             return struct.pack("<I", whole)
-        n = len(piece)
-        end = list(range(1, n + 1))  # where the part that starts here ends; 0: no part starts here
+        n, none, rank_of, push = len(piece), self.none, ranks.get, queue.push
+        end = list(range(1, n + 1))  # where the part that starts here ends
         before = list(range(-1, n))  # where the part before starts
-
-        def offer(start: int) -> int:
-            """Queue the merge of the part at ``start`` with the next one, if there is such a merge."""
-            middle = end[start]
-            if middle >= n or (rank := ranks.get(piece[start:end[middle]])) is None:
-                return len(ranks)
-            queue.push(rank, start)
-            return rank
-
-        for start in range(n - 1):
-            offer(start)
+        # The rank of merging the part that starts here with the next one; `none` if there is no
+        # such merge, or no part starts here any more.
+        merge = [rank_of(piece[start:start + 2], none) for start in range(n - 1)]
+        merge.append(none)
+        for start, rank in enumerate(merge):
+            if rank != none:
+                push(rank, start)
         while (lowest := queue.pop()) is not None:
             rank, starts = lowest
-            starts.sort()
+            if len(starts) > 1:
+                starts.sort()
             for at, start in enumerate(starts):
-                middle = end[start]
-                if not middle or middle >= n or ranks.get(piece[start:end[middle]]) != rank:
+                if merge[start] != rank:
                     continue  # stale: a neighbour has merged since
+                middle = end[start]
                 after = end[start] = end[middle]
-                end[middle] = 0
+                merge[middle] = offered = none
                 if after < n:
                     before[after] = start
-                offered = [offer(start), offer(before[start]) if start else rank]
-                if min(offered) < rank:  # that merge comes first; the other positions wait
+                    offered = rank_of(piece[start:end[after]], none)
+                    if offered != none:
+                        push(offered, start)
+                merge[start] = offered
+                if start:
+                    left = before[start]
+                    merge[left] = joined = rank_of(piece[left:after], none)
+                    if joined != none:
+                        push(joined, left)
+                        offered = min(offered, joined)
+                if offered < rank:  # that merge comes first; the other positions wait
                     for later in starts[at + 1:]:
-                        queue.push(rank, later)
+                        push(rank, later)
                     break
         ids, start = [], 0
         while start < n:
@@ -146,13 +145,24 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+_encoder: Encoder | None = None
+
+
+def encoder_for(ranks: dict[bytes, int]) -> Encoder:
+    """This worker's encoder; it keeps what it remembers from one task to the next."""
+    global _encoder
+    if _encoder is None or _encoder.ranks is not ranks:
+        _encoder = Encoder(ranks)
+    return _encoder
+
+
 def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
             ids_col: str = "ids") -> DataFrame:
     """``docs`` with the packed ids of each text in place of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary: of fixed size
 
     def values(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = encoder_for(shared.value)
         for column in texts:
             yield pa.array([encoder.encode(v.as_py() or "") for v in column], pa.binary())
 
