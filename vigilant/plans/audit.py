@@ -8,9 +8,10 @@ all files in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilant.functions import cleaning as C
@@ -116,25 +117,25 @@ def name_map(raw: DataFrame, column: str, clean) -> DataFrame:
             .select("raw_value", clean(F.col("raw_value")).alias("cleaned"), "entries"))
 
 
-def _field_counts(raw: DataFrame, fields: list[str], bad) -> DataFrame:
-    parts = [raw.where(F.col(f).isNotNull() & bad(F.col(f)))
-             .groupBy(F.col(f).alias("raw_value"))
-             .agg(F.count(F.lit(1)).cast("long").alias("entries"))
-             .select(F.lit(f).alias("field"), "raw_value", "entries")
-             for f in fields]
-    return reduce(DataFrame.unionByName, parts)
+def _field_counts(raw: DataFrame, bad: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Counts of the values that each field's test finds, all fields in one pass over ``raw``."""
+    found = F.array(*[F.struct(F.lit(f).alias("field"), F.when(test(F.col(f)), F.col(f)).alias("raw_value"))
+                      for f, test in bad.items()])
+    return (raw.select(F.inline(found)).where(F.col("raw_value").isNotNull())
+            .groupBy("field", "raw_value")
+            .agg(F.count(F.lit(1)).cast("long").alias("entries")))
 
 
 def unparsed_drug_dates(drug_rows: DataFrame) -> DataFrame:
     """Present drug dates that do not become a date under the partial-date rule."""
-    return _field_counts(drug_rows, ["drugstartdate", "drugenddate"],
-                         lambda c: C.parse_partial_date(c).isNull())
+    return _field_counts(drug_rows, dict.fromkeys(
+        ["drugstartdate", "drugenddate"], lambda c: C.parse_partial_date(c).isNull()))
 
 
 def unparsed_doses(drug_rows: DataFrame) -> DataFrame:
     """Present dose texts that are not plain decimal numbers within float range."""
-    return _field_counts(drug_rows, ["drugstructuredosagenumb", "drugcumulativedosagenumb"],
-                         lambda c: C.parse_lenient_float(c).isNull())
+    return _field_counts(drug_rows, dict.fromkeys(
+        ["drugstructuredosagenumb", "drugcumulativedosagenumb"], lambda c: C.parse_lenient_float(c).isNull()))
 
 
 def _outside(codes):
@@ -144,12 +145,12 @@ def _outside(codes):
 def unknown_codes(reports: DataFrame, drug_rows: DataFrame, reaction_rows: DataFrame) -> DataFrame:
     """Coded raw values outside each field's decode list, with occurrence counts."""
     parts = [
-        _field_counts(reports, ["patientonsetageunit"], _outside(AGE_UNIT_LABELS)),
-        _field_counts(reports, ["patientsex"], _outside(SEX_LABELS)),
-        _field_counts(drug_rows, ["drugcharacterization"], _outside(DRUG_ROLE_LABELS)),
-        _field_counts(drug_rows, ["drugstructuredosageunit", "drugcumulativedosageunit"],
-                      _outside(DOSE_UNIT_LABELS)),
-        _field_counts(reaction_rows, ["reactionoutcome"],
-                      lambda c: ~C.outcome_number(c).between(1, 5) | C.outcome_number(c).isNull()),
+        _field_counts(reports, {"patientonsetageunit": _outside(AGE_UNIT_LABELS),
+                                "patientsex": _outside(SEX_LABELS)}),
+        _field_counts(drug_rows, {"drugcharacterization": _outside(DRUG_ROLE_LABELS),
+                                  "drugstructuredosageunit": _outside(DOSE_UNIT_LABELS),
+                                  "drugcumulativedosageunit": _outside(DOSE_UNIT_LABELS)}),
+        _field_counts(reaction_rows, {
+            "reactionoutcome": lambda c: ~C.outcome_number(c).between(1, 5) | C.outcome_number(c).isNull()}),
     ]
     return reduce(DataFrame.unionByName, parts)
