@@ -56,6 +56,14 @@ def test_licences_are_found_by_phrase_and_notice(spark):
     assert tuple(found[4])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_a_common_notice_beside_a_rare_one_is_found():
+    texts = {label: text for label, text, _ in license_scan.NOTICES}
+    common = license_scan.words_of(texts["apache"])
+    index = license_scan.NoticeIndex(license_scan.NOTICES, 1000, dict.fromkeys(common, 900))
+    found = index.find(license_scan.words_of(f"{texts['bsd']}. {texts['apache']}"))
+    assert {label for label, *_ in found} == {"apache", "bsd"}
+
+
 def test_edited_texts_and_likeness(docs, rows):
     found = fingerprints.edited_fingerprints(docs).select(
         "doc_id", "text", "edited", "sketch", fingerprints.likeness("sketch", "edited_sketch").alias("near")).collect()

@@ -2,10 +2,10 @@
 
 Every notice template is indexed by word: the labels and positions where the
 word stands. The document frequency of those words is counted over the whole
-corpus. In a document, only the template words of highest inverse frequency
-are looked up; each occurrence votes for a template at a relative position,
-and postings that agree on the position mark a place where the template may
-begin. There the template's mandatory key phrases are verified word for word,
+corpus. In a document, every template whose key phrases stand there has its own
+words of highest inverse frequency looked up; each occurrence votes for the
+template at a relative position, and postings that agree on the position mark
+a place where the template may begin. There the template's mandatory key phrases are verified word for word,
 and its score is the share of its words found in place.
 
 Beside the templates, short base phrases are located wherever their words
@@ -67,7 +67,7 @@ NOTICES = [
      ["released into the public domain"]),
 ]
 
-# Template words looked up in one document, those of highest inverse frequency first.
+# Words looked up for each template in a document, those of highest inverse frequency first.
 RAREST = 12
 # Words that may be missing or inserted between two postings of one notice.
 SLACK = 2
@@ -108,21 +108,23 @@ class NoticeIndex:
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """(label, first word, last word, share of the notice found) of every notice in a document."""
         present = self.postings.keys() & set(words)
-        possible = {n for n, needed in enumerate(self.needed) if needed <= present}
+        possible = [n for n, needed in enumerate(self.needed) if needed <= present]
         if not possible:
             return []
-        searched = {w for w in present if any(n in possible for n, _ in self.postings[w])}
-        rare = set(sorted(searched, key=lambda w: (-self.idf[w], w))[:RAREST])
+        text = _spaced(words)
+        rare = {n: set(sorted(present.intersection(self.words[n]), key=lambda w: (-self.idf[w], w))[:RAREST])
+                for n in possible if all(_spaced(key) in text for key in self.keys[n])}
+        searched = set().union(*rare.values())
         votes: dict[tuple[int, int], set[int]] = defaultdict(set)
         for at, word in enumerate(words):
-            if word in rare:
+            if word in searched:
                 for notice, position in self.postings[word]:
-                    if notice in possible:
+                    if word in rare.get(notice, ()):
                         votes[notice, at - position].add(position)
         found = []
         for (notice, start), positions in votes.items():
             template = self.words[notice]
-            if 2 * len(positions) < sum(w in rare for w in template):
+            if 2 * len(positions) < sum(w in rare[notice] for w in template):
                 continue
             low, high = max(0, start - SLACK), start + len(template) + SLACK
             window = words[low:high]
@@ -135,6 +137,10 @@ class NoticeIndex:
         return found
 
 
+def _spaced(words: list[bytes]) -> bytes:
+    return b" " + b" ".join(words) + b" "
+
+
 def _stands_in(words: list[bytes], phrase: list[bytes]) -> bool:
     width = len(phrase)
     return any(words[i:i + width] == phrase for i in range(len(words) - width + 1))
