@@ -64,6 +64,19 @@ def test_a_common_notice_beside_a_rare_one_is_found():
     assert {label for label, *_ in found} == {"apache", "bsd"}
 
 
+def test_short_and_changed_notices_keep_their_label():
+    index = license_scan.NoticeIndex(license_scan.NOTICES, 1000, {})
+    find = lambda text: index.find(license_scan.words_of(text))
+    for text, label in {
+            "licensed under the Mozilla Public License 2.0": "mpl", "see the Apache License 2.0 for this": "apache",
+            "licensed under the GNU Lesser General Public License": "lgpl", "CC0 1.0": "cc0", "The Unlicense": "unlicense",
+            "redistribution and use in source and binary forms is fine": "bsd"}.items():
+        assert {found[0] for found in find(text)} == {label}, text
+    assert [found[1:] for found in find("MIT License MIT License")] == [(0, 1, 1.0), (2, 3, 1.0)]
+    assert find("redistribution and use in source and binary forms")[0][3] < 0.5
+    assert not find("the photo was released into the public domain")
+
+
 def test_edited_texts_and_likeness(docs, rows):
     found = fingerprints.edited_fingerprints(docs).select(
         "doc_id", "text", "edited", "sketch", fingerprints.likeness("sketch", "edited_sketch").alias("near")).collect()

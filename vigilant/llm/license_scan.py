@@ -3,10 +3,10 @@
 Every notice template is indexed by word: the labels and positions where the
 word stands. The document frequency of those words is counted over the whole
 corpus. In a document, every template whose key phrases stand there has its own
-words of highest inverse frequency looked up; each occurrence votes for the
-template at a relative position, and postings that agree on the position mark
-a place where the template may begin. There the template's mandatory key phrases are verified word for word,
-and its score is the share of its words found in place.
+words of highest inverse frequency looked up; each occurrence proposes a place
+where the template may begin. There the template's key phrases are verified
+word for word, which gives the label. The score is the share of the template's
+words found in place, so a short or changed notice scores less but is not lost.
 
 Beside the templates, short base phrases are located wherever their words
 stand consecutively.
@@ -38,40 +38,59 @@ BASE_PHRASES = {
 # Notice templates: label, text of the notice, phrases that must stand in it.
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0", ["apache license"]),
+    ("apache", "Apache License 2.0", ["apache license"]),
     ("mit", "Released under the MIT License", ["mit license"]),
+    ("mit", "MIT License", ["mit license"]),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
      " software and associated documentation files", ["permission is hereby granted free of charge"]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are"
      " permitted provided that the following conditions are met",
      ["redistribution and use in source and binary forms"]),
+    ("bsd", "Licensed under the BSD License", ["bsd license"]),
+    ("bsd", "BSD 3-Clause License", ["bsd 3 clause"]),
+    ("bsd", "BSD 2-Clause License", ["bsd 2 clause"]),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with"
      " or without fee is hereby granted", ["permission to use copy modify", "is hereby granted"]),
+    ("isc", "Licensed under the ISC License", ["isc license"]),
     ("gpl", "This work is licensed under the GNU General Public License, version 3",
      ["gnu general public license"]),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms"
      " of the GNU General Public License as published by the Free Software Foundation",
      ["gnu general public license"]),
+    ("gpl", "GNU General Public License", ["gnu general public license"]),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms"
      " of the GNU Lesser General Public License", ["lesser general public license"]),
+    ("lgpl", "Licensed under the GNU Lesser General Public License", ["lesser general public license"]),
+    ("lgpl", "GNU Lesser General Public License", ["lesser general public license"]),
     ("agpl", "Licensed under the GNU Affero General Public License", ["affero general public license"]),
+    ("agpl", "GNU Affero General Public License", ["affero general public license"]),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      ["mozilla public license"]),
+    ("mpl", "Licensed under the Mozilla Public License 2.0", ["mozilla public license"]),
+    ("mpl", "Mozilla Public License", ["mozilla public license"]),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
      ["creative commons attribution"]),
+    ("cc-by", "Creative Commons Attribution", ["creative commons attribution"]),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc"]),
+    ("cc-by-nc", "CC BY-NC", ["cc by nc"]),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa"]),
+    ("cc-by-sa", "CC BY-SA", ["cc by sa"]),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0", ["cc by nd"]),
+    ("cc-by-nd", "CC BY-ND", ["cc by nd"]),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or"
      " neighboring rights to this work", ["has waived all copyright"]),
+    ("cc0", "Licensed under CC0 1.0", ["cc0"]),
+    ("cc0", "CC0", ["cc0"]),
     ("unlicense", "This is free and unencumbered software released into the public domain",
-     ["released into the public domain"]),
+     ["unencumbered software released into the public domain"]),
+    ("unlicense", "Released under the Unlicense", ["unlicense"]),
+    ("unlicense", "Unlicense", ["unlicense"]),
 ]
 
 # Words looked up for each template in a document, those of highest inverse frequency first.
 RAREST = 12
-# Words that may be missing or inserted between two postings of one notice.
+# Words that may be missing or inserted between the key phrases of one notice.
 SLACK = 2
-LEAST_SHARE = 0.5
 
 # Bytes that end a word become spaces; the others stay.
 SEPARATED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -91,6 +110,7 @@ class NoticeIndex:
     words: list[list[bytes]] = field(init=False)
     keys: list[list[list[bytes]]] = field(init=False)
     needed: list[set[bytes]] = field(init=False)
+    offsets: list[int] = field(init=False)
     postings: dict[bytes, list[tuple[int, int]]] = field(init=False)
     idf: dict[bytes, float] = field(init=False)
 
@@ -98,6 +118,7 @@ class NoticeIndex:
         self.words = [words_of(text) for _, text, _ in self.notices]
         self.keys = [[words_of(key) for key in keys] for _, _, keys in self.notices]
         self.needed = [{w for key in keys for w in key} for keys in self.keys]
+        self.offsets = [next(iter(_places(words, keys[0])), 0) for words, keys in zip(self.words, self.keys)]
         postings = defaultdict(list)
         for notice, words in enumerate(self.words):
             for position, word in enumerate(words):
@@ -112,38 +133,45 @@ class NoticeIndex:
         if not possible:
             return []
         text = _spaced(words)
-        rare = {n: set(sorted(present.intersection(self.words[n]), key=lambda w: (-self.idf[w], w))[:RAREST])
-                for n in possible if all(_spaced(key) in text for key in self.keys[n])}
+        rare = {n: self._looked_up(n, present) for n in possible if all(_spaced(key) in text for key in self.keys[n])}
         searched = set().union(*rare.values())
-        votes: dict[tuple[int, int], set[int]] = defaultdict(set)
+        starts: set[tuple[int, int]] = set()
         for at, word in enumerate(words):
             if word in searched:
-                for notice, position in self.postings[word]:
-                    if word in rare.get(notice, ()):
-                        votes[notice, at - position].add(position)
-        found = []
-        for (notice, start), positions in votes.items():
+                starts.update((notice, at - position) for notice, position in self.postings[word]
+                              if word in rare.get(notice, ()))
+        # Of the templates and positions that rest on one key phrase, the one with most words in place counts.
+        best: dict[tuple[str, int], tuple[int, float, int, int]] = {}
+        for notice, start in starts:
             template = self.words[notice]
-            if 2 * len(positions) < sum(w in rare[notice] for w in template):
-                continue
             low, high = max(0, start - SLACK), start + len(template) + SLACK
             window = words[low:high]
-            if all(_stands_in(window, key) for key in self.keys[notice]):
-                share = sum(words[start + i] == w for i, w in enumerate(template)
-                            if 0 <= start + i < len(words)) / len(template)
-                if share >= LEAST_SHARE:
-                    found.append((self.notices[notice][0], max(0, start),
-                                  min(len(words), start + len(template)) - 1, share))
-        return found
+            places = [_places(window, key) for key in self.keys[notice]]
+            if all(places):
+                matched = sum(words[start + i] == w for i, w in enumerate(template)
+                              if 0 <= start + i < len(words))
+                found = (matched, matched / len(template), max(0, start),
+                         min(len(words), start + len(template)) - 1)
+                expected = start + self.offsets[notice] - low
+                at = min(places[0], key=lambda place: abs(place - expected))
+                key = self.notices[notice][0], low + at
+                best[key] = max(best.get(key, found), found)
+        return sorted({(label, first, last, share) for (label, _), (_, share, first, last) in best.items()})
+
+    def _looked_up(self, notice: int, present: set[bytes]) -> set[bytes]:
+        """The rarest word of each key phrase, so that no place of it is missed, and the rarest others."""
+        order = lambda w: (-self.idf[w], w)
+        rarest = sorted(present.intersection(self.words[notice]), key=order)[:RAREST]
+        return {min(key, key=order) for key in self.keys[notice]}.union(rarest)
 
 
 def _spaced(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
-def _stands_in(words: list[bytes], phrase: list[bytes]) -> bool:
+def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
     width = len(phrase)
-    return any(words[i:i + width] == phrase for i in range(len(words) - width + 1))
+    return [i for i in range(len(words) - width + 1) if words[i:i + width] == phrase]
 
 
 def base_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, int, str]]:
