@@ -200,3 +200,29 @@ def test_tree_gives_probabilities_and_learns():
     assert np.allclose(np.exp2(tree.cost.astype(float)).sum(axis=1), 1, atol=1e-3)
     bits = lambda t: -tree.log2(language_score._padded([t], 3)[0]).sum() / (len(t) + 1)
     assert bits(b"the cat sat on the mat. the mat") < 2 < bits(b"zq xv jkw pqz")
+
+
+def test_scores_equal_those_of_one_whole_tree(docs, rows):
+    depth, least = 4, 3
+    lower = [(r[1] or "").encode().lower() for r in rows]
+    grams = language_score._grams(lower, depth)
+    level, gram, n = [], [], []
+    for d in range(depth + 1):
+        keys, counts = np.unique(grams & ((1 << 8 * (d + 1)) - 1), return_counts=True)
+        _, at = np.unique(keys >> 8, return_inverse=True)
+        often = np.bincount(at, counts)[at] >= least
+        level.append(np.full(often.sum(), d)), gram.append(keys[often]), n.append(counts[often])
+    tree = context_tree.weighted_tree(depth, *map(np.concatenate, (level, gram, n)))
+    want = sorted(tree.log2(language_score._padded([t], depth)[0]).sum() * math.log10(2) for t in lower)
+    model = language_score.fit(docs, depth=depth, least=least)
+    found = language_score.scored(docs.select("doc_id", "text"), model).select("score").collect()
+    assert np.allclose(sorted(r[0] for r in found), want, rtol=1e-4)
+
+
+def test_rare_contexts_are_learned_from_a_large_corpus(spark):
+    # The sentence is one in about 100,000 bytes; the other text is made up of random letters.
+    rng, sentence = random.Random(8), "the quick xylophone jumps over my vase"
+    noise = lambda: "".join(rng.choices("abcd ", k=100_000))
+    train = spark.createDataFrame([(f"{noise()} {sentence}",) for _ in range(30)], "text string")
+    found = language_score.scored(spark.createDataFrame([(sentence,)], "text string"), language_score.fit(train))
+    assert -found.first()["score"] / math.log10(2) / len(sentence) < 2.5

@@ -7,9 +7,13 @@ context-tree weighting recursion gives a node half the weight of its own
 estimate and half that of its longer contexts, so each decision is predicted by
 a mixture over all depths, by how well each would have coded the training data.
 
-Contexts rarer than a fixed share of the training bytes have no node of their
-own: below each node they form one leaf together. That bounds the number of
-nodes at any corpus size, while every byte is still counted.
+Contexts seen less often than a given count have no node of their own: below
+each node they form one leaf together, which also predicts contexts never seen.
+
+All contexts that end in the same bytes form a subtree. The passes up and down
+the tree can therefore be run on one subtree after another: :func:`weigh` gives
+what the shorter contexts need from a subtree, and :func:`mix` continues from
+what they hand down.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts of zeros and ones at the 255 decisions of a byte, from counts of bytes."""
     zeros, ones = [], []
     for level in range(8):
-        halves = counts.reshape(len(counts), 2 << level, -1).sum(axis=2)
+        halves = counts.reshape(len(counts), 2 << level, 128 >> level).sum(axis=2)
         zeros.append(halves[:, ::2])
         ones.append(halves[:, 1::2])
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
@@ -83,38 +87,93 @@ def weighted_tree(depth: int, level: np.ndarray, gram: np.ndarray, n: np.ndarray
     parents = [np.zeros(1, np.int64)] + [
         np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, depth + 1)]
 
-    # From the longest contexts up: how well each node codes its decisions, alone and weighted.
-    weighted: np.ndarray | None = None
-    stops, own_ones, rest_ones = [], [], []
-    for d in range(depth, -1, -1):
-        coded, ones = _estimate(*_decisions(counts[d]))
-        if d == depth:
-            stop, rest, weighted_here = np.ones_like(ones, np.float32), ones, coded
-        else:
-            other, below = counts[d].copy(), np.zeros_like(coded)
-            np.subtract.at(other, parents[d + 1], counts[d + 1])
-            np.add.at(below, parents[d + 1], weighted)
-            rest_coded, rest = _estimate(*_decisions(np.maximum(other, 0)))
-            weighted_here = np.logaddexp(coded, below + rest_coded) - np.log(2)
-            stop = np.exp(coded - np.log(2) - weighted_here)
-        weighted = weighted_here
-        for kept, values in ((stops, stop), (own_ones, ones), (rest_ones, rest)):
-            kept.insert(0, values.astype(np.float32))
-
-    # From the root down: the mixture along the path to each node.
+    nodes = weigh(counts, parents)[1]
+    costs = mix(nodes, parents, *untouched(1))[0]
     first = np.cumsum([0, *map(len, contexts)])
     older = np.zeros((first[-1], 256), np.int32)
-    cost = np.zeros((first[-1], 256), np.float32)
-    share, mixture = np.ones((1, 255), np.float32), np.zeros((1, 255), np.float32)
-    for d in range(depth + 1):
+    for d in range(1, depth + 1):
+        older[first[d - 1] + parents[d], contexts[d] >> 8 * (d - 1)] = first[d] + np.arange(len(contexts[d]))
+    return ContextTree(depth, older, np.concatenate(costs))
+
+
+def counted(gram: np.ndarray, n: np.ndarray, shortest: int, longest: int,
+            least: float) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """Contexts of each length that occur ``least`` times, the counts of bytes after them, and their parents.
+
+    ``gram`` holds contexts of at least ``longest`` bytes and the byte after them, oldest byte first.
+    """
+    contexts, counts, parents = [], [], []
+    for d in range(shortest, longest + 1):
+        names, at = np.unique((gram >> 8) & ((1 << 8 * d) - 1), return_inverse=True)
+        table = np.bincount(at * 256 + (gram & 255), n, 256 * len(names)).reshape(-1, 256)
+        often = table.sum(axis=1) >= least
+        names, table = names[often], table[often]
+        parents.append(np.searchsorted(contexts[-1], names & ((1 << 8 * (d - 1)) - 1)) if contexts
+                       else np.zeros(len(names), np.int64))
+        contexts.append(names)
+        counts.append(table)
+    return contexts, counts, parents
+
+
+def weigh(counts: list[np.ndarray], parents: list[np.ndarray],
+          deeper: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list[tuple]]:
+    """From the longest contexts up: how well each node codes its decisions, alone and weighted.
+
+    Returns the weighted log probabilities of the shortest contexts, and per
+    length each node's own weight, its estimate and that of its rare contexts.
+    ``deeper`` has the summed counts and log probabilities of contexts one byte
+    longer than the longest given here.
+    """
+    weighted, nodes = np.zeros((0, 255)), []
+    for d in range(len(counts) - 1, -1, -1):
+        coded, ones = _estimate(*_decisions(counts[d]))
+        if d + 1 == len(counts) and deeper is None:
+            stop, rest, weighted = np.ones_like(ones), ones, coded
+        else:
+            if d + 1 == len(counts):
+                known, below = deeper
+            else:
+                known, below = np.zeros_like(counts[d]), np.zeros_like(coded)
+                np.add.at(known, parents[d + 1], counts[d + 1])
+                np.add.at(below, parents[d + 1], weighted)
+            rest_coded, rest = _estimate(*_decisions(np.maximum(counts[d] - known, 0)))
+            weighted = np.logaddexp(coded, below + rest_coded) - np.log(2)
+            stop = np.exp(coded - np.log(2) - weighted)
+        nodes.insert(0, tuple(values.astype(np.float32) for values in (stop, ones, rest)))
+    return weighted, nodes
+
+
+def untouched(nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the way down starts: all weight is left and nothing is mixed in yet."""
+    return np.ones((nodes, 255), np.float32), np.zeros((nodes, 255), np.float32)
+
+
+def mix(nodes: list[tuple], parents: list[np.ndarray], share: np.ndarray,
+        mixture: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """From the shortest contexts down: the log2 probability of each byte, by the mixture along the path.
+
+    ``share`` is the weight left for the first nodes and ``mixture`` what shorter
+    contexts predict; both are returned for the contexts below the last nodes.
+    """
+    costs = []
+    for d, (stop, own, rest) in enumerate(nodes):
         if d:
             share, mixture = share[parents[d]], mixture[parents[d]]
-            older[first[d - 1] + parents[d], contexts[d] >> 8 * (d - 1)] = first[d] + np.arange(len(contexts[d]))
-        here = mixture + share * stops[d] * own_ones[d]
-        ones = here + share * (1 - stops[d]) * rest_ones[d]
-        cost[first[d]:first[d + 1]] = _byte_costs(np.clip(ones, 1e-9, 1 - 1e-7))
-        share, mixture = share * (1 - stops[d]), here
-    return ContextTree(depth, older, cost)
+        mixture = mixture + share * stop * own
+        share = share * (1 - stop)
+        costs.append(_byte_costs(np.clip(mixture + share * rest, 1e-9, 1 - 1e-7)))
+    return costs, share, mixture
+
+
+def looked_up(gram: np.ndarray, shortest: int, contexts: list[np.ndarray], costs: list[np.ndarray],
+              out: np.ndarray) -> None:
+    """Set ``out`` to the cost of each gram's byte after its longest known context, if there is one."""
+    for d, (names, cost) in enumerate(zip(contexts, costs), shortest):
+        if len(names):
+            context = (gram >> 8) & ((1 << 8 * d) - 1)
+            at = np.minimum(np.searchsorted(names, context), len(names) - 1)
+            known = names[at] == context
+            out[known] = cost[at[known], gram[known] & 255]
 
 
 def _byte_costs(ones: np.ndarray) -> np.ndarray:

@@ -7,8 +7,14 @@ byte, known words or not, and an end mark.
 
 All training words and byte contexts are counted. Words that make up at least
 one in ``FREQUENT`` of all tokens are at most that many, so their counts are
-sent to every task; only the others meet their documents in a join. In the same
-way a tree has at most ``NODES`` contexts of each length.
+sent to every task; only the others meet their documents in a join.
+
+Every context seen ``LEAST`` times has a node of its own, so the tree grows with
+the training texts. It is never held in one place: contexts that end in the same
+three bytes are weighted together in one task, and only those of up to two
+bytes, of which there are at most 65,793, are shared. Documents are scored in
+portions. The distinct byte contexts of a portion are joined to their prices,
+which then meet the portion's texts.
 
 Texts are lower-cased in A-Z. NULL counts as the empty text: one end mark.
 """
@@ -21,15 +27,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilant.llm import context_tree
 from vigilant.llm.common import blocks, mapped, staged
-from vigilant.llm.context_tree import END, ContextTree, weighted_tree
+from vigilant.llm.context_tree import END
 from vigilant.llm.wordhash import WHITE, word_hashes
 
 DEPTH = 5
-NODES = 1 << 15
+LEAST = 4
+SHARED = 2  # the longest contexts whose nodes every task has
+PORTION_BYTES = 64 << 20
 FREQUENT = 1 << 17
 WORD, GRAM = 0, 1
 END_WORD = np.int64(-1)
@@ -88,19 +98,32 @@ class _Counts:
         return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+@dataclass
+class ShortContexts:
+    """The nodes of contexts of up to ``SHARED`` bytes, and what the longest of them hand down."""
+
+    contexts: list[np.ndarray]
+    costs: list[np.ndarray]
+    share: np.ndarray
+    mixture: np.ndarray
+
+
 @dataclass
 class LanguageModel:
     words: DataFrame  # key, n: the count of every training word
     tokens: int
     distinct: int
-    tree: ContextTree
+    grams: DataFrame  # key, n: the count of every byte with its context in the training texts
+    short: ShortContexts
+    depth: int
+    least: int
 
     def word_score(self, count: Column) -> Column:
         return F.log10((count + 0.5) / F.lit(self.tokens + 0.5 * (self.distinct + 1)))
 
 
-def fit(texts: DataFrame, text_col: str = "text", depth: int = DEPTH, nodes: int = NODES) -> LanguageModel:
-    """Count the words and byte contexts of all ``texts``."""
+def fit(texts: DataFrame, text_col: str = "text", depth: int = DEPTH, least: int = LEAST) -> LanguageModel:
+    """Count the words and byte contexts of all ``texts``; ``depth`` is above ``SHARED``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams, ends = _Counts(), _Counts(), 0
         for batch in batches:
@@ -122,17 +145,134 @@ def fit(texts: DataFrame, text_col: str = "text", depth: int = DEPTH, nodes: int
     words = counted.where(F.col("kind") == WORD).select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    grams = counted.where(F.col("kind") == GRAM)
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = staged(grams.select(F.explode(F.array(*(
-        F.struct(F.lit(d).alias("level"), F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram"))
-        for d in range(depth + 1)))).alias("g"), "n").groupBy("g.level", "g.gram").agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("gram", 8)), "context-counts")
-    frequent = levels.groupBy("level", "context").agg(F.sum("n").alias("total")).where(
-        F.col("total") >= max(1.0, total / nodes))
-    rows = levels.join(frequent, ["level", "context"], "left_semi").select("level", "gram", "n").toPandas()
-    tree = weighted_tree(depth, *(rows[c].to_numpy(np.int64) for c in ("level", "gram", "n")))
-    return LanguageModel(words, int(tokens), int(distinct), tree)
+    grams = counted.where(F.col("kind") == GRAM).select("key", "n")
+    return LanguageModel(words, int(tokens), int(distinct), grams, _short_contexts(grams, depth, least), depth, least)
+
+
+def _by_subtree(grams: DataFrame) -> DataFrame:
+    """Rows (key, n), those of contexts that end in the same bytes together."""
+    root = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
+    return grams.select(root.alias("root"), "key", "n").repartition("root").sortWithinPartitions("root")
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of whole subtrees, several at a time."""
+    held = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        held = [np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns)]
+        whole = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+        if whole:
+            yield held[1][:whole], held[2][:whole]
+            held = [column[whole:] for column in held]
+    if len(held[0]):
+        yield held[1], held[2]
+
+
+def _short_contexts(grams: DataFrame, depth: int, least: int) -> ShortContexts:
+    """Weigh all subtrees, and from their sums the nodes of the contexts above them."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _subtrees(batches):
+            contexts, counts, parents = context_tree.counted(keys, n, SHARED + 1, depth, least)
+            weighted, _ = context_tree.weigh(counts, parents)
+            every, totals, _ = context_tree.counted(keys, n, SHARED, SHARED, 0)
+            table = np.zeros((len(every[0]), 256 + 256 + 255))
+            table[:, :256] = totals[0]
+            above = np.searchsorted(every[0], contexts[0] & ((1 << 8 * SHARED) - 1))
+            np.add.at(table, above, np.concatenate((np.zeros_like(counts[0]), counts[0], weighted), axis=1))
+            node, slot = np.nonzero(table)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(every[0][node]), pa.array(slot), pa.array(table[node, slot])], ["context", "slot", "value"])
+
+    # At most 767 values for each of 65,536 contexts, however large the corpus is.
+    sums = (_by_subtree(grams).transform(mapped, weigh, "context long, slot long, value double")
+            .groupBy("context", "slot").agg(F.sum("value").alias("value")).toPandas())
+    names, at = np.unique(sums["context"].to_numpy(np.int64), return_inverse=True)
+    table = np.zeros((len(names), 767))
+    table[at, sums["slot"].to_numpy(np.int64)] = sums["value"].to_numpy()
+    node, byte = np.nonzero(table[:, :256])
+    contexts, counts, parents = context_tree.counted(names[node] << 8 | byte, table[node, byte], 0, SHARED, least)
+    if not len(contexts[0]):
+        contexts[0], counts[0], parents[0] = np.zeros(1, np.int64), np.zeros((1, 256)), np.zeros(1, np.int64)
+    own = table[np.searchsorted(names, contexts[-1])]
+    nodes = context_tree.weigh(counts, parents, (own[:, 256:512], own[:, 512:]))[1]
+    return ShortContexts(contexts, *context_tree.mix(nodes, parents, *context_tree.untouched(1)))
+
+
+def prices(keys: DataFrame, model: LanguageModel) -> DataFrame:
+    """The log2 probability (``cost``) of every byte with its context in ``keys`` or the training texts."""
+    shared = keys.sparkSession.sparkContext.broadcast(model.short)
+    depth, least = model.depth, model.least
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = shared.value
+        for keys, n in _subtrees(batches):
+            contexts, counts, parents = context_tree.counted(keys, n, SHARED + 1, depth, least)
+            above = np.searchsorted(short.contexts[-1], contexts[0] & ((1 << 8 * SHARED) - 1))
+            nodes = context_tree.weigh(counts, parents)[1]
+            costs = context_tree.mix(nodes, parents, short.share[above], short.mixture[above])[0]
+            out = np.zeros(len(keys), np.float32)
+            context_tree.looked_up(keys, 0, short.contexts, short.costs, out)
+            context_tree.looked_up(keys, SHARED + 1, contexts, costs, out)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(out)], ["key", "cost"])
+
+    every = model.grams.unionByName(keys.select("key", F.lit(0).cast("long").alias("n")))
+    return _by_subtree(every.groupBy("key").agg(F.sum("n").alias("n"))).transform(
+        mapped, price, "key long, cost float")
+
+
+def _in_portions(rows: DataFrame, depth: int) -> DataFrame:
+    """``rows`` (row, text) with the number of their portion, and every portion's distinct keys."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, size, grams = TaskContext.get().partitionId() << 32, 0, _Counts()
+
+        def keys() -> Iterator[pa.RecordBatch]:
+            found = grams.merged()[0]
+            for at in range(0, len(found), 1 << 17):
+                part = found[at:at + (1 << 17)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), portion)), pa.array(part), pa.nulls(len(part), row_type),
+                     pa.nulls(len(part), pa.string())], ["portion", "key", "row", "text"])
+
+        for batch in batches:
+            row_type = batch.column(0).type
+            for first, block in blocks(batch.column(1)):
+                grams.add(_grams([t.lower() for t in block], depth))
+                size += sum(map(len, block))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(block), portion)), pa.nulls(len(block), pa.int64()),
+                     batch.column(0).slice(first, len(block)), batch.column(1).slice(first, len(block))],
+                    ["portion", "key", "row", "text"])
+                if size >= PORTION_BYTES:
+                    yield from keys()
+                    portion, size, grams = portion + 1, 0, _Counts()
+        if size or grams.size:
+            yield from keys()
+
+    schema = rows.select(F.lit(0).cast("long").alias("portion"), F.lit(None).cast("long").alias("key"),
+                         F.when(F.lit(True), F.col("row")).alias("row"), "text").schema
+    for field in schema:
+        field.nullable = True
+    return staged(rows.transform(mapped, split, schema), "language-portions")
+
+
+def _with_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with a text, and the keys and costs of their portion, which come before them in order."""
+    keys, costs, current = [], [], None
+    for batch in batches:
+        portion, priced = batch.column(2).to_numpy(), batch.column(3).is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(portion) != 0) | (np.diff(priced.astype(np.int8)) != 0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(portion)]):
+            if start == end:
+                continue
+            part = batch.slice(start, end - start)
+            if priced[start]:
+                if portion[start] != current:
+                    keys, costs, current = [], [], portion[start]
+                keys.append(part.column(3).to_numpy())
+                costs.append(part.column(4).to_numpy())
+            else:
+                keys, costs = [np.concatenate(keys)], [np.concatenate(costs)]
+                yield part, keys[0], costs[0]
 
 
 def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -142,20 +282,19 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     limit = max(1.0, model.tokens / frequent)
     top = model.words.where(F.col("n") >= limit).toPandas().sort_values("key")  # at most `frequent` rows
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.tree, top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+        (top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    depth = model.depth
     unit = model.tokens + 0.5 * (model.distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, counts = shared.value
+        keys, counts = shared.value
         logs = np.log10((counts + 0.5) / unit)
-        for batch in batches:
+        for batch, known, costs in _with_prices(batches):
             for first, block in blocks(batch.column(1)):
                 block = [t.lower() for t in block]
-                data, starts = _padded(block, tree.depth)
-                costs = np.concatenate((np.zeros(tree.depth), tree.log2(data).astype(np.float64)))
-                for k in range(tree.depth):
-                    costs[starts + k] = 0
-                bits = np.add.reduceat(costs, starts)
+                lengths = np.array([len(t) + 1 for t in block])
+                bits = np.add.reduceat(costs[np.searchsorted(known, _grams(block, depth))].astype(np.float64),
+                                       np.cumsum(lengths) - lengths)
                 words, sizes = words_by_text(block)
                 # Every text ends with an end mark, which is a word like any other.
                 ends = np.cumsum(sizes)
@@ -174,12 +313,18 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                     ["row", "n_tokens", "known", "base", "score", "rare"])
 
     rows = docs.select(F.struct(*(F.col(c).alias(f"c{i}") for i, c in enumerate(others)), F.lit(0).alias("_"))
-                       .alias("row"), F.col(text_col).alias("_text"))
-    schema = rows.drop("_text").select(
+                       .alias("row"), F.col(text_col).alias("text"))
+    schema = rows.drop("text").select(
         "row", *(F.lit(0).cast(kind).alias(name) for name, kind in (
             ("n_tokens", "long"), ("known", "long"), ("base", "double"), ("score", "double"))),
         F.array().cast("array<long>").alias("rare")).schema
-    parts = staged(rows.transform(mapped, score, schema).withColumn("id", F.monotonically_increasing_id()),
+    portions = _in_portions(rows, depth)
+    asked = portions.where("key is not null").select("portion", "key")
+    priced = asked.join(prices(asked.select("key").distinct(), model), "key").select("portion", "key", "cost")
+    together = priced.unionByName(portions.where("key is null").select("portion", "row", "text"),
+                                  allowMissingColumns=True).select("row", "text", "portion", "key", "cost")
+    parts = staged(together.repartition("portion").sortWithinPartitions("portion", F.asc_nulls_last("key"))
+                   .transform(mapped, score, schema).withColumn("id", F.monotonically_increasing_id()),
                    "language-scores")
     known = F.coalesce("n", F.lit(0))
     tail = (parts.select("id", F.explode("rare").alias("key"))
