@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.llm import (byte_bpe, exact_dedup, fingerprints, html_text, language_score, license_scan,
-                          mixing, passages, simhash, toxicity)
+                          mixing, passages, sharding, simhash, toxicity, vector_codes)
 from vigilant.sources.warehouse import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -93,3 +93,20 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_score.scored(docs, model).select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every usable vector, its error, and the error of its label."""
+    codes, books = vector_codes.compressed(read_table(spark, folder, "embeddings"))
+    return codes.select("vec_id", "code", "error", F.col("group_error").alias("label_error"),
+                        F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, with equal texts side by side."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    placed = sharding.sharded(read_table(spark, folder, "documents"), shards=24, keep={
+        "doc_id": F.col("doc_id"), "size": F.octet_length(text).cast("long") + 8,
+        "text_crc32": F.crc32(text.cast("binary"))})
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
