@@ -159,6 +159,7 @@ def proven(rows: DataFrame, id_col: str = "doc_id", group_col: str = "lang", lea
     leaves = rows.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(id_col).alias("id"),
                          F.col(group_col).alias("group"), F.col(leaf_col).alias("hash"),
                          F.col(presented_col or leaf_col).alias("presented"))
+    leaves = staged(leaves, "leaf-hashes")  # ordering reads them twice, and hashing reads whole texts
     ordered = staged(dense_ordinal(leaves, ["group", "id", "hash"], "ordinal", start=-1).drop("id"), "leaves")
     groups = ordered.groupBy("group").agg(F.min("ordinal").alias("first"), F.count(F.lit(1)).alias("size"))
     groups = staged(dense_ordinal(groups, ["first"], "tree", start=-1), "leaf-groups")

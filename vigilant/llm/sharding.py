@@ -47,7 +47,8 @@ def sharded(docs: DataFrame, shards: int = 24, text_col: str = "text", rounds: i
     if keep is None:
         keep = {c: F.col(c) for c in docs.columns if c not in (text_col, "shard", "slot")}
     row = F.struct(*[value.alias(name) for name, value in keep.items()])
-    rows = staged(docs.select(row.alias("_row"), *equal_text_link(F.coalesce(F.col(text_col), F.lit("")))), "shard-rows")
+    rows = docs.select(row.alias("_row"), *equal_text_link(F.coalesce(F.col(text_col), F.lit(""))))
+    rows = staged(rows.withColumn("_by", F.xxhash64("_row", *LINK)), "shard-rows")
     total = rows.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
 
@@ -55,7 +56,7 @@ def sharded(docs: DataFrame, shards: int = 24, text_col: str = "text", rounds: i
     groups = staged(groups, "shard-groups")
     alone = rows.join(groups, LINK, "left_anti")
     linked = staged(rows.join(groups, LINK).withColumn(
-        "shard", F.pmod(F.xxhash64("_row", *LINK), F.lit(shards)).cast("int")), "shard-start")
+        "shard", F.pmod("_by", F.lit(shards)).cast("int")), "shard-start")
     for _ in range(rounds):
         moved = _propagated(linked, quotas)
         if moved is None:
@@ -92,7 +93,7 @@ def _propagated(linked: DataFrame, quotas: list[int]) -> DataFrame | None:
     large = F.col("_members") > max(quotas[0] // 1024, 1)
     wishes = wishes.select(
         *linked.columns, F.when(F.col("_open") > own, F.col("_open._target")).alias("_target"),
-        F.pmod(F.when(large, F.xxhash64("_row")).otherwise(F.xxhash64(*LINK)), F.lit(PORTIONS)).alias("_portion"))
+        F.pmod(F.when(large, F.hash("_by")).otherwise(F.xxhash64(*LINK)), F.lit(PORTIONS)).alias("_portion"))
     wishes = staged(wishes, "shard-wishes")
     by_portion = wishes.where("_target is not null").groupBy("_target", "_portion").agg(F.count(F.lit(1)).alias("_n"))
     so_far = F.sum("_n").over(Window.partitionBy("_target").orderBy("_portion"))
@@ -109,14 +110,14 @@ def _filled(linked: DataFrame, alone: DataFrame, quotas: list[int]) -> DataFrame
     """All rows with shard and slot: linked ones up to each quota, then the others in the free places."""
     loads = _loads(linked, len(quotas))
     before = [0, *accumulate(loads)][:-1]
-    placed = dense_ordinal(linked, ["shard", *LINK], "slot", start=-1).withColumn(
+    placed = dense_ordinal(linked, ["shard", *LINK, "_by"], "slot", start=-1).withColumn(
         "slot", F.col("slot") - _per_shard(before, "shard"))
     columns = ["_row", *LINK, "shard", "slot"]
     stay = F.col("slot") < _per_shard(quotas, "shard")
     free = [max(quota - load, 0) for quota, load in zip(quotas, loads)]
     ends = list(accumulate(free))
-    waiting = placed.where(~stay).select("_row", *LINK).unionByName(alone.select("_row", *LINK))
-    place = dense_ordinal(waiting, LINK, "_place", start=-1)
+    waiting = placed.where(~stay).select("_row", *LINK, "_by").unionByName(alone.select("_row", *LINK, "_by"))
+    place = dense_ordinal(waiting, [*LINK, "_by"], "_place", start=-1)
     shard = F.size(F.filter(F.lit(ends).cast("array<long>"), lambda end: end <= F.col("_place")))
     seated = place.withColumn("shard", shard.cast("int")).withColumn(
         "slot", F.col("_place") - _per_shard([end - n for end, n in zip(ends, free)], "shard")
