@@ -43,12 +43,28 @@ def test_a_misshapen_field_leaves_the_rest_of_its_page(spark):
 def test_a_page_is_exactly_one_object(spark):
     one = json.dumps({"results": [report("1")]})
     bodies = {"one": f" \n{one}\n ", "text": one + " trailing", "two": one + one, "comma": f"{one},{one}",
-              "list": f"[{one}]", "cut": one[:-4], "number": "3", "blank": " ", "none": "{}"}
+              "list": f"[{one}]", "cut": one[:-4], "number": "3", "blank": " ", "none": "{}", "closed": one + "]", "more": one + "] x",
+              "quotes": one.replace('"', "'"), "sealed": one + ',{"seal":"1"}]'}
     names = {f"2024-01-01_{i}.json": key for i, key in enumerate(bodies)}
     rows = parse_pages(pages_df(spark, [page(n, None, raw=bodies[k]) for n, k in names.items()])).collect()
     status = {names[r["source_file"]]: r["status"] for r in rows}
     assert status == {"one": "ok", "none": "empty"} | dict.fromkeys(
-        ("text", "two", "comma", "list", "cut", "number", "blank"), "corrupt")
+        ("text", "two", "comma", "list", "cut", "number", "blank", "closed", "more", "quotes", "sealed"), "corrupt")
+
+
+def test_only_the_latest_landing_of_a_file_counts(spark):
+    whole = json.dumps({"results": [report("1")]})
+    at = [dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)]
+    rows = [page(f"2024-01-01_{i}.json", None, landed, body) for i, bodies in enumerate(
+        [(whole[:-4], whole), (whole, whole[:-4]), (whole, whole)]) for landed, body in zip(at, bodies)]
+    pages = pages_df(spark, rows + rows[-1:])
+    loads = [W.Warehouse(spark, new_work_dir(spark, "landings")) for _ in range(2)]
+    done = [run_full_load(pages, loads[0]),
+            run_merge(pages, spark.createDataFrame([], "file_name string"), gold(spark), loads[1])]
+    for wh, summary in zip(loads, done):
+        assert (summary.loaded_files, summary.corrupt_files) == (2, 1)
+        assert rows_of_spark(wh.read(W.LOAD_LEDGER)) == [("2024-01-01_0.json",), ("2024-01-01_2.json",)]
+        assert [tuple(r) for r in wh.read(W.REJECTED_FILES).collect()] == [("2024-01-01_1.json", at[1])]
 
 
 def _files(numbers, day="2024-03-05", landed=dt.datetime(2024, 3, 6)):

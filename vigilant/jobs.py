@@ -29,7 +29,7 @@ from vigilant.plans.load import run_full_load, run_merge
 from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages, star_from_parsed
 from vigilant.session import new_work_dir
 from vigilant.sources import warehouse as W
-from vigilant.sources.pages import CORRUPT, latest_landing, parse_pages, read_page_table
+from vigilant.sources.pages import CORRUPT, latest_landings, parse_pages, read_page_table
 from vigilant.streaming.loader import backfill_then_daily, drain_manifest
 from vigilant.streaming.warehouse import StreamingWarehouse
 
@@ -40,6 +40,11 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_page_table(spark, f"{folder.rstrip('/')}/report_pages.parquet")
 
 
+def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest landing of every file, parsed."""
+    return parse_pages(latest_landings(pages(spark, folder)))
+
+
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return W.read_table(spark, folder, "loaded_files")
 
@@ -55,7 +60,7 @@ def _warehouse(spark: SparkSession, purpose: str) -> W.Warehouse:
 # ---------------------------------------------------------------- staging and silver
 
 def _staged_copies(spark, folder):
-    return staging.staged_copies(parse_pages(pages(spark, folder)))
+    return staging.report_copies(parsed_pages(spark, folder))
 
 
 def stage_report_rows(spark, folder):
@@ -288,11 +293,11 @@ def unloaded_files(spark, folder):
 
 
 def skipped_files(spark, folder):
-    return audit.skipped_files(parse_pages(pages(spark, folder)))
+    return audit.skipped_files(parsed_pages(spark, folder))
 
 
 def page_report_counts(spark, folder):
-    return audit.page_report_counts(latest_landing(parse_pages(pages(spark, folder))))
+    return audit.page_report_counts(parsed_pages(spark, folder))
 
 
 def report_versions(spark, folder):
@@ -301,7 +306,7 @@ def report_versions(spark, folder):
 
 def new_ingredient_pairs(spark, folder):
     """Cleaned pairs of not-yet-loaded pages that the dimension lacks, with their usage."""
-    incoming = skip_loaded(parse_pages(pages(spark, folder)), ledger(spark, folder))
+    incoming = skip_loaded(parsed_pages(spark, folder), ledger(spark, folder))
     entries = star_from_parsed(incoming).drug_entries
     dim = gold(spark, folder).dim.select(*PAIR)
     return (entries.join(dim, PAIR, "left_anti")
@@ -371,8 +376,7 @@ def full_history_backfill(spark, folder, recent_days=30):
 
 def rejected_files(spark, folder):
     """Page files whose latest landing is not one JSON object, to be fetched again."""
-    latest = latest_landing(parse_pages(pages(spark, folder)))
-    return latest.where(F.col("status") == CORRUPT).select(
+    return parsed_pages(spark, folder).where(F.col("status") == CORRUPT).select(
         F.col("source_file").alias("file_name"), "landed_at")
 
 

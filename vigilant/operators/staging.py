@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilant.schemas import DRUG_FIELDS, PATIENT_FIELDS, REACTION_FIELDS, REPORT_FIELDS
-from vigilant.sources.pages import latest_landing
 
 LINEAGE = ["source_file", "file_date", "page", "position"]
 RAW_REPORT_COLUMNS = REPORT_FIELDS + PATIENT_FIELDS
@@ -46,11 +45,6 @@ def report_copies(parsed: DataFrame, keep_landing: bool = True) -> DataFrame:
     )
 
 
-def staged_copies(parsed: DataFrame) -> DataFrame:
-    """Report copies of the latest landing of each file name."""
-    return report_copies(latest_landing(parsed))
-
-
 def stage_report_rows(copies: DataFrame) -> DataFrame:
     """Raw report rows: the 14 text leaves and the copy's lineage."""
     return copies.select(*RAW_REPORT_COLUMNS, *LINEAGE)

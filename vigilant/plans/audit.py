@@ -68,15 +68,8 @@ def unloaded_files(pages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:
-    """Files that give no report, with the reason: not_a_page, corrupt or empty.
-
-    A name that landed more than once is judged by its best landing: it is
-    skipped only if no landing of it gives a report.
-    """
-    rank = (F.when(F.col("status") == OK, 3).when(F.col("status") == EMPTY, 2)
-            .when(F.col("status") == CORRUPT, 1).otherwise(0))
-    best = parsed.groupBy("source_file").agg(F.max_by("status", rank).alias("status"))
-    return (best.where(F.col("status").isin(NOT_A_PAGE, CORRUPT, EMPTY))
+    """Files that give no report, with the reason: not_a_page, corrupt or empty."""
+    return (parsed.where(F.col("status").isin(NOT_A_PAGE, CORRUPT, EMPTY))
             .select(F.col("source_file").alias("file_name"), F.col("status").alias("reason")))
 
 

@@ -22,7 +22,7 @@ from vigilant.operators.dimension import append_pairs
 from vigilant.operators.upsert import replace_children, skip_loaded, upsert_by_key
 from vigilant.plans.star import REPLACE, key_drugs, star_from_parsed
 from vigilant.sources import warehouse as W
-from vigilant.sources.pages import CORRUPT, EMPTY, OK, parse_pages
+from vigilant.sources.pages import CORRUPT, EMPTY, OK, latest_landings, parse_pages
 
 
 @dataclass
@@ -40,13 +40,11 @@ class LoadReport:
 
 
 def _stage(pages: DataFrame, wh: W.Warehouse) -> DataFrame:
-    return wh.write(parse_pages(pages), W.STAGED_PAGES)
+    return wh.write(parse_pages(latest_landings(pages)), W.STAGED_PAGES)
 
 
 def _bookkeeping(staged: DataFrame, star, wh: W.Warehouse, ledger: DataFrame | None) -> LoadReport:
-    rejected = (staged.where(F.col("status") == CORRUPT)
-                .groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-                .withColumnRenamed("source_file", "file_name"))
+    rejected = staged.where(F.col("status") == CORRUPT).select(F.col("source_file").alias("file_name"), "landed_at")
     _, missing = W.run_together([
         lambda: wh.write(rejected, W.REJECTED_FILES),
         lambda: (star.copies.where(F.col("id").isNull())
@@ -98,7 +96,7 @@ def run_merge(pages: DataFrame, ledger: DataFrame, gold: W.GoldTables, wh: W.War
     of its drug and reaction rows; unseen product and substance pairs are
     appended to the dimension after its current maximum id.
     """
-    staged = wh.write(skip_loaded(parse_pages(pages), ledger), W.STAGED_PAGES)
+    staged = wh.write(skip_loaded(parse_pages(latest_landings(pages)), ledger), W.STAGED_PAGES)
     star = star_from_parsed(staged, REPLACE)
     star.winners.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vigilant.operators import silver, staging, winners
 from vigilant.operators.dimension import PAIR, assign_ids
 from vigilant.schemas import FACT_EVENT_DRUG_COLUMNS
-from vigilant.sources.pages import parse_pages
+from vigilant.sources.pages import latest_landings, parse_pages
 
 REPLACE, ACCUMULATE = "replace", "accumulate"
 
@@ -113,4 +113,4 @@ def star_from_parsed(parsed: DataFrame, revisions: str = REPLACE) -> StarFrames:
 
 
 def star_from_pages(pages: DataFrame, revisions: str = REPLACE) -> StarFrames:
-    return star_from_parsed(parse_pages(pages), revisions)
+    return star_from_parsed(parse_pages(latest_landings(pages)), revisions)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.schemas import PAGE_SCHEMA
+from vigilant.session import cut_lineage
 
 # A page file name: transmission day, page number, ".json".
 PAGE_NAME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]+)\.json\z"
@@ -72,9 +73,16 @@ def is_page_name(name: Column) -> Column:
 
 
 def is_one_object(body: Column) -> Column:
-    """Whether a body is exactly one valid JSON object, with only white space around it."""
-    return (F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
-            & body.rlike(r"^\s*\{"))
+    """Whether a body is exactly one valid JSON object, with only white space around it.
+
+    The body is read as the first of two list items. The second one names the body's
+    hash, so it is found only if the first item is valid and nothing else follows it.
+    """
+    seal = F.xxhash64(body).cast("string")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]')),
+                        "array<struct<seal:string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    sealed = (F.size(items) == 2) & (F.get(items, F.lit(1))["seal"] == seal)
+    return F.coalesce(sealed & body.rlike(r"^\s*\{"), F.lit(False))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -111,13 +119,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_landing(parsed: DataFrame) -> DataFrame:
-    """Keep one row per file name: the latest landing (a re-landed name counts once).
+def latest_landings(pages: DataFrame) -> DataFrame:
+    """Keep one row per file name: its latest landing, whatever it holds.
 
-    Applied to parsed, pruned pages, so the raw bodies are never shuffled.
+    A file fetched again overwrites the earlier one, so this comes before parsing. Names
+    and times alone tell which files landed more than once; no other body is shuffled.
     """
-    keep = [c for c in parsed.columns if c not in ("source_file", "landed_at")]
-    return (parsed.groupBy("source_file")
-            .agg(F.max_by(F.struct(*keep), F.col("landed_at")).alias("_row"),
-                 F.max("landed_at").alias("landed_at"))
-            .select("source_file", "landed_at", "_row.*"))
+    landings = pages.groupBy("file_name").agg(F.count(F.lit(1)).alias("landings"))
+    repeated = cut_lineage(landings.where("landings > 1").select("file_name"), "repeated-landings")
+    latest = (pages.join(repeated, "file_name", "left_semi").groupBy("file_name")
+              .agg(F.max(F.struct("landed_at", "body")).alias("latest")))
+    return (pages.join(repeated, "file_name", "left_anti").select(*PAGE_COLUMNS)
+            .unionByName(latest.select("file_name", "latest.*")))
