@@ -25,6 +25,8 @@ from vigilant.operators.dimension import PAIR
 from vigilant.operators.upsert import skip_loaded
 from vigilant.operators.winners import with_report_id
 from vigilant.plans import analytics, audit, quality, signals
+from vigilant.plans.incremental import CHANGED_REPORTS, IncrementalWarehouse
+from vigilant.plans.kept_staging import KeptStaging
 from vigilant.plans.load import run_full_load, run_merge
 from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages, star_from_parsed
 from vigilant.session import new_work_dir
@@ -67,6 +69,16 @@ def stage_report_rows(spark, folder):
     return staging.stage_report_rows(_staged_copies(spark, folder))
 
 
+def kept_report_staging(spark, folder):
+    """The kept staging table after two runs: the files of the ledger first, then all others."""
+    kept = KeptStaging(spark, new_work_dir(spark, "kept-staging"))
+    landed = latest_landings(pages(spark, folder))
+    earlier = ledger(spark, folder).select("file_name").distinct()
+    kept.stage(landed.join(earlier, "file_name", "left_semi"))
+    kept.stage(landed)
+    return kept.rows()
+
+
 def stage_drug_rows(spark, folder):
     return staging.explode_drugs(_staged_copies(spark, folder))
 
@@ -167,6 +179,34 @@ def merge_fact_event_reaction(spark, folder):
     return merge(spark, folder).read(W.FACT_EVENT_REACTION)
 
 
+def _incremental(spark, folder, purpose, revisions=REPLACE) -> IncrementalWarehouse:
+    """A published warehouse that starts from the folder's gold tables and ledger."""
+    wh = IncrementalWarehouse(spark, new_work_dir(spark, purpose), revisions)
+    wh.adopt(gold(spark, folder), ledger(spark, folder))
+    return wh
+
+
+def load_change_feed(spark, folder):
+    """Reports that each monthly load inserted or replaced, every load building on the one before."""
+    wh = _incremental(spark, folder, "monthly-loads")
+    wh.load_by_month(parsed_pages(spark, folder))
+    return wh.read(CHANGED_REPORTS)
+
+
+def merge_fact_event_drug_accumulate(spark, folder):
+    """Drug facts after a load in which drugs of all incoming copies join the stored ones."""
+    wh = _incremental(spark, folder, "accumulate", ACCUMULATE)
+    wh.load(parsed_pages(spark, folder))
+    return wh.read(W.FACT_EVENT_DRUG)
+
+
+def merge_fact_event_reaction_accumulate(spark, folder):
+    """Reaction facts after a load in which reactions of all incoming copies join the stored ones."""
+    wh = _incremental(spark, folder, "accumulate", ACCUMULATE)
+    wh.load(parsed_pages(spark, folder))
+    return wh.read(W.FACT_EVENT_REACTION)
+
+
 def update_load_ledger(spark, folder):
     return merge(spark, folder).read(W.LOAD_LEDGER)
 

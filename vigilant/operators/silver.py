@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vigilant.functions import cleaning as C
 from vigilant.schemas import (
-    CLEAN_DRUG_COLUMNS,
     DRUG_GRAIN,
     DRUG_TIEBREAK,
     FACT_EVENT_COLUMNS,
@@ -70,7 +69,7 @@ def clean_drug_rows(raw_drugs: DataFrame, event_id: str = "event_id") -> DataFra
     return raw_drugs.select(F.col(event_id).alias("event_id"), *drug_columns())
 
 
-def dedupe_drugs(drugs: DataFrame) -> DataFrame:
+def dedupe_drugs(drugs: DataFrame, grain: list[str] = DRUG_GRAIN) -> DataFrame:
     """One row per drug grain (NULLs equal), keeping the least tie-break values, NULLs last.
 
     A grouped minimum over (is-null, value) pairs expresses "least, NULLs
@@ -79,10 +78,11 @@ def dedupe_drugs(drugs: DataFrame) -> DataFrame:
     order = []
     for name in DRUG_TIEBREAK:
         order += [F.col(name).isNull().alias(f"{name}_missing"), F.col(name)]
-    return (drugs.groupBy(*DRUG_GRAIN)
+    columns = [c for c in drugs.columns if c in (*grain, *DRUG_TIEBREAK)]
+    return (drugs.groupBy(*grain)
             .agg(F.min(F.struct(*order)).alias("_keep"))
-            .select(*DRUG_GRAIN, *[F.col(f"_keep.{n}").alias(n) for n in DRUG_TIEBREAK])
-            .select(*CLEAN_DRUG_COLUMNS))
+            .select(*grain, *[F.col(f"_keep.{n}").alias(n) for n in DRUG_TIEBREAK])
+            .select(*columns))
 
 
 def clean_reaction_rows(raw_reactions: DataFrame, event_id: str = "event_id") -> DataFrame:
