@@ -28,11 +28,13 @@ from vigilant.plans import analytics, audit, quality, signals
 from vigilant.plans.incremental import CHANGED_REPORTS, IncrementalWarehouse
 from vigilant.plans.kept_staging import KeptStaging
 from vigilant.plans.load import run_full_load, run_merge
-from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, star_from_pages, star_from_parsed
+from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, named_drugs, star_from_pages, star_from_parsed
+from vigilant.schemas import CLEAN_DRUG_COLUMNS
 from vigilant.session import new_work_dir
 from vigilant.sources import warehouse as W
 from vigilant.sources.pages import CORRUPT, latest_landings, parse_pages, read_page_table
-from vigilant.streaming.loader import backfill_then_daily, drain_manifest
+from vigilant.streaming.loader import backfill_then_daily, drain_manifest, load_stream
+from vigilant.streaming.source import append_landings, landing_table_stream
 from vigilant.streaming.warehouse import StreamingWarehouse
 
 
@@ -387,10 +389,29 @@ def drain_batches(spark, folder, size=50) -> StreamingWarehouse:
     """All landed files in manifest order, ``size`` per batch, into a ranked warehouse."""
     root = new_work_dir(spark, "drain")
     wh = StreamingWarehouse(spark, f"{root}/warehouse")
-    drain_manifest(pages(spark, folder), wh, f"{root}/batches", size)
+    drain_manifest(latest_landings(pages(spark, folder)), wh, f"{root}/batches", size)
     return wh
 
 
+def load_summary(spark, folder):
+    """What every batch of a drain did: files loaded and rejected, and reports without an id."""
+    return drain_batches(spark, folder).load_summary()
+
+
+def resumed_drain_fact_event(spark, folder, stop=dt.date(2024, 7, 1)):
+    """The report fact after two drains: of the files landed before ``stop``, then of all.
+
+    ``run`` tells which drain brought the winning copy.
+    """
+    root = new_work_dir(spark, "resumed-drain")
+    wh = StreamingWarehouse(spark, f"{root}/warehouse")
+    landed = latest_landings(pages(spark, folder))
+    drain_manifest(landed.where(F.col("landed_at") < F.lit(stop)), wh, f"{root}/first-batches")
+    last = max(wh.committed_batches(), default=-1)
+    drain_manifest(landed, wh, f"{root}/later-batches")
+    return wh.fact_event("batch_id").withColumn("run", F.when(F.col("batch_id") <= last, 1).otherwise(2)).drop("batch_id")
+
+
 def drain_batches_dim_drug_ingredient(spark, folder):
     return drain_batches(spark, folder).dim_drug_ingredient()
 
@@ -412,6 +433,51 @@ def full_history_backfill(spark, folder, recent_days=30):
     return wh.fact_event()
 
 
+# ---------------------------------------------------------------- streams
+
+def streamed_warehouse(spark, folder) -> StreamingWarehouse:
+    """All landed files, streamed from a landing table in batches of at most 50."""
+    return _streamed_in_turns(spark, [latest_landings(pages(spark, folder))])
+
+
+def _streamed_in_turns(spark, turns) -> StreamingWarehouse:
+    """Append each turn's files to one landing table, and stream them from the same checkpoint."""
+    root = new_work_dir(spark, "stream")
+    wh = StreamingWarehouse(spark, f"{root}/warehouse")
+    for landed in turns:
+        append_landings(landed, f"{root}/landings")
+        load_stream(landing_table_stream(spark, f"{root}/landings"), wh, f"{root}/checkpoint")
+    return wh
+
+
+def stream_fact_event(spark, folder):
+    return streamed_warehouse(spark, folder).fact_event()
+
+
+def stream_restart_fact_event(spark, folder, stop=dt.date(2024, 7, 1)):
+    """The report fact of a stream that ended, and was started again when more files had landed."""
+    landed = latest_landings(pages(spark, folder))
+    before = F.col("landed_at") < F.lit(stop)
+    return _streamed_in_turns(spark, [landed.where(before), landed.where(~before)]).fact_event()
+
+
+def stream_fact_event_reaction(spark, folder):
+    return streamed_warehouse(spark, folder).fact_event_reaction()
+
+
+def stream_dim_drug_ingredient(spark, folder):
+    return streamed_warehouse(spark, folder).dim_drug_ingredient()
+
+
+def stream_monthly_report_volume(spark, folder):
+    return streamed_warehouse(spark, folder).monthly_report_volume()
+
+
+def stream_fact_event_drug_named(spark, folder):
+    wh = streamed_warehouse(spark, folder)
+    return named_drugs(wh.fact_event_drug(), wh.dim_drug_ingredient()).select(*CLEAN_DRUG_COLUMNS)
+
+
 # ---------------------------------------------------------------- files and signals
 
 def rejected_files(spark, folder):

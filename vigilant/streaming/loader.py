@@ -27,7 +27,12 @@ def run_landing_stream(spark: SparkSession, landing: str, warehouse: StreamingWa
                        checkpoint: str, max_files: int = DEFAULT_FILES_PER_BATCH,
                        timeout_s: int | None = None) -> None:
     """Drain every file now in the landing folder into the warehouse, then stop."""
-    query = (landing_stream(spark, landing, max_files)
+    load_stream(landing_stream(spark, landing, max_files), warehouse, checkpoint, timeout_s)
+
+
+def load_stream(pages: DataFrame, warehouse: StreamingWarehouse, checkpoint: str, timeout_s: int | None = None) -> None:
+    """Load everything that a stream of landed files holds now, then stop."""
+    query = (pages
              .writeStream
              .foreachBatch(warehouse)
              .option("checkpointLocation", checkpoint)

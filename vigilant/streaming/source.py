@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilant.sources.pages import with_file_columns
+from vigilant.sources.pages import PAGE_COLUMNS, with_file_columns
 
 DEFAULT_FILES_PER_BATCH = 50
 
@@ -25,3 +25,18 @@ def landing_stream(spark: SparkSession, folder: str,
            .option("maxFileAge", "36500d")
            .load(folder))
     return with_file_columns(raw)
+
+
+def append_landings(pages: DataFrame, table: str, max_files: int = DEFAULT_FILES_PER_BATCH) -> None:
+    """Append landed files to a Parquet landing table, about in landing order.
+
+    Each Parquet file holds at most ``max_files`` of them, which a stream takes as one batch.
+    """
+    (pages.repartitionByRange("landed_at", "file_name").sortWithinPartitions("landed_at", "file_name")
+     .select(*PAGE_COLUMNS).write.option("maxRecordsPerFile", max_files).mode("append").parquet(table))
+
+
+def landing_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """A streaming DataFrame of (file_name, landed_at, body) over a Parquet landing table."""
+    return (spark.readStream.schema("file_name string, landed_at timestamp, body string")
+            .option("maxFilesPerTrigger", "1").option("maxFileAge", "36500d").parquet(table))

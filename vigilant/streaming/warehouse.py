@@ -1,6 +1,6 @@
 """An append-only warehouse that batches of landed pages are merged into.
 
-Every batch ``N`` writes only its own partitions (``batch_id=N``) of five
+Every batch ``N`` writes only its own partitions (``batch_id=N``) of these
 logs and then a commit marker:
 
 ``dim``
@@ -18,7 +18,9 @@ logs and then a commit marker:
 ``rejected``
     page files of the batch whose body is not one JSON object;
 ``files``
-    the names of all files of the batch.
+    the names of all files of the batch;
+``summary``
+    one row with the batch's counts of loaded and rejected files, and of reports without an id.
 
 The current warehouse is then a pure function of the committed logs: each
 report's highest-ranked stored copy, its children from the same batch, the
@@ -60,11 +62,11 @@ from vigilant.schemas import (
     FACT_EVENT_REACTION_COLUMNS,
     RANK_FIELDS,
 )
-from vigilant.sources.pages import CORRUPT, parse_pages
+from vigilant.sources.pages import CORRUPT, EMPTY, OK, parse_pages
 from vigilant.sources.warehouse import run_together
 
-COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, COMMITS = (
-    "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "_commits")
+COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, SUMMARY, COMMITS = (
+    "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "summary", "_commits")
 
 
 class StreamingWarehouse:
@@ -147,7 +149,9 @@ class StreamingWarehouse:
                             .select(F.col("source_file").alias("file_name"), "landed_at"))
                 self.write_facts(applied, entries, reaction_entries(applied), replaced, batch_id,
                                  rejected)
-                self._write(parsed.select(F.col("source_file").alias("file_name")).distinct(), FILES, batch_id)
+                names = parsed.select(F.col("source_file").alias("file_name")).distinct()
+                run_together([lambda: self._write(names, FILES, batch_id),
+                              lambda: self._write(_summary(parsed, mark), SUMMARY, batch_id)])
                 self.commit(batch_id, mark)
             finally:
                 applied.unpersist()
@@ -215,11 +219,12 @@ class StreamingWarehouse:
                      .alias("_w"))
                 .select("id", "_w.*"))
 
-    def fact_event(self) -> DataFrame:
+    def fact_event(self, *more: str) -> DataFrame:
+        """The report fact; ``more`` may name ``batch_id`` or a column of the copy's lineage."""
         winners = self._winners()
         if winners is None:
             return self.spark.createDataFrame([], _schema_of(FACT_EVENT_COLUMNS))
-        return winners.select(*FACT_EVENT_COLUMNS)
+        return winners.select(*FACT_EVENT_COLUMNS, *more)
 
     def _children(self, log: str, columns: list[str]) -> DataFrame:
         rows = self._committed(log)
@@ -244,10 +249,26 @@ class StreamingWarehouse:
                 .where(F.col("report_count") > 0)
                 .orderBy(F.col("month").asc_nulls_last()))
 
+    def load_summary(self) -> DataFrame:
+        """One row per committed batch: its number from 1, last file, and counts."""
+        return self._committed(SUMMARY).select(
+            (F.col("batch_id") + 1).cast("long").alias("load_number"), "last_file", "files_loaded", "files_rejected",
+            "reports_without_id")
+
     def rejected_files(self) -> DataFrame:
         return self._committed(REJECTED).select("file_name", "landed_at").distinct()
 
 
+def _summary(parsed: DataFrame, mark: str | None) -> DataFrame:
+    """Counts of one batch of parsed files."""
+    count = lambda test: F.coalesce(F.sum(test.cast("long")), F.lit(0)).cast("long")
+    nameless = F.size(F.filter("results", lambda report: report["safetyreportid"].isNull()))
+    return parsed.agg(F.lit(mark).cast("string").alias("last_file"),
+                      count(F.col("status").isin(OK, EMPTY)).alias("files_loaded"),
+                      count(F.col("status") == CORRUPT).alias("files_rejected"),
+                      count(F.when(F.col("status") == OK, nameless)).alias("reports_without_id"))
+
+
 def _schema_of(columns: list[str]) -> str:
     types = {"id": "int", "transmission_date": "date", "receive_date": "date",
              "patient_onset_age": "float", "patient_weight": "float",
