@@ -39,47 +39,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
-WORD_BITS = 8  # a word of the bitmap has 2 ** 8 bits
-
-
-class RankQueue:
-    """Positions by merge rank; the lowest filled rank is found through a bitmap in two levels."""
-
-    def __init__(self, ranks: int):
-        self.words = [0] * ((ranks >> WORD_BITS) + 1)
-        self.filled = 0  # which words have a bit set
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> WORD_BITS
-        self.words[word] |= 1 << (rank & ((1 << WORD_BITS) - 1))
-        self.filled |= 1 << word
-
-    def pop(self) -> tuple[int, list[int]] | None:
-        """Remove and return the lowest filled rank with its positions."""
-        filled = self.filled
-        if not filled:
-            return None
-        word = (filled & -filled).bit_length() - 1
-        bits = self.words[word]
-        lowest = bits & -bits
-        self.words[word] = bits = bits ^ lowest
-        if not bits:
-            self.filled = filled & (filled - 1)
-        rank = (word << WORD_BITS) + lowest.bit_length() - 1
-        return rank, self.buckets.pop(rank)
+# The bitmap of filled ranks has words of 256 bits, and one bit a word above them.
+WORD_BITS = 8
+BITS = [1 << bit for bit in range(1 << WORD_BITS)]
+ID_BITS = 32
 
 
 class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.none = max(ranks.values(), default=0) + 1  # no token has this rank
-        self.queue = RankQueue(self.none)
+        self.single = [ranks.get(bytes([byte]), self.none) for byte in range(256)]
+        # Two tokens that stand side by side, and the token that they merge to.
+        self.pairs = {ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]: rank for token, rank in ranks.items()
+                      for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.words = [0] * ((self.none >> WORD_BITS) + 1)
         self.known: dict[str, bytes] = {}
         self.matches = regex.compile(SPLIT_PATTERN).findall
 
@@ -99,50 +73,68 @@ class Encoder:
 
     def merge(self, piece: bytes) -> bytes:
         """The ids of one match."""
-        ranks, queue = self.ranks, self.queue
-        if (whole := ranks.get(piece)) is not None:
+        if (whole := self.ranks.get(piece)) is not None:
             return struct.pack("<I", whole)
-        n, none, rank_of, push = len(piece), self.none, ranks.get, queue.push
-        end = list(range(1, n + 1))  # where the part that starts here ends
-        before = list(range(-1, n))  # where the part before starts
+        single, pair, none, words = self.single, self.pairs.get, self.none, self.words
+        ids = [single[byte] for byte in piece]
+        n = len(ids)
+        after = list(range(1, n + 1))  # where the next part starts
+        before = list(range(-1, n))
         # The rank of merging the part that starts here with the next one; `none` if there is no
         # such merge, or no part starts here any more.
-        merge = [rank_of(piece[start:start + 2], none) for start in range(n - 1)]
-        merge.append(none)
-        for start, rank in enumerate(merge):
-            if rank != none:
-                push(rank, start)
-        while (lowest := queue.pop()) is not None:
-            rank, starts = lowest
+        offers = [pair(left << ID_BITS | right, none) for left, right in zip(ids, ids[1:])]
+        offers.append(none)
+        buckets: dict[int, list[int]] = {}
+        filled = 0  # which words have a bit set
+        fresh = [(rank, start) for start, rank in enumerate(offers) if rank != none]
+        while True:
+            for rank, start in fresh:
+                if rank in buckets:
+                    buckets[rank].append(start)
+                else:
+                    buckets[rank] = [start]
+                    words[rank >> WORD_BITS] |= BITS[rank & 255]
+                    filled |= 1 << (rank >> WORD_BITS)
+            if not filled:
+                break
+            word = (filled & -filled).bit_length() - 1
+            bits = words[word]
+            lowest = bits & -bits
+            words[word] = bits = bits ^ lowest
+            if not bits:
+                filled &= filled - 1
+            rank = (word << WORD_BITS) + lowest.bit_length() - 1
+            starts = buckets.pop(rank)
             if len(starts) > 1:
                 starts.sort()
+            fresh = []
             for at, start in enumerate(starts):
-                if merge[start] != rank:
+                if offers[start] != rank:
                     continue  # stale: a neighbour has merged since
-                middle = end[start]
-                after = end[start] = end[middle]
-                merge[middle] = offered = none
-                if after < n:
-                    before[after] = start
-                    offered = rank_of(piece[start:end[after]], none)
-                    if offered != none:
-                        push(offered, start)
-                merge[start] = offered
+                ids[start] = rank
+                middle = after[start]
+                right = after[start] = after[middle]
+                offers[middle] = offers[start] = least = none
+                if right < n:
+                    before[right] = start
+                    offers[start] = least = pair(rank << ID_BITS | ids[right], none)
+                    if least != none:
+                        fresh.append((least, start))
                 if start:
                     left = before[start]
-                    merge[left] = joined = rank_of(piece[left:after], none)
+                    offers[left] = joined = pair(ids[left] << ID_BITS | rank, none)
                     if joined != none:
-                        push(joined, left)
-                        offered = min(offered, joined)
-                if offered < rank:  # that merge comes first; the other positions wait
-                    for later in starts[at + 1:]:
-                        push(rank, later)
+                        fresh.append((joined, left))
+                        if joined < least:
+                            least = joined
+                if least < rank:  # that merge comes first; the other positions wait
+                    fresh += [(rank, later) for later in starts[at + 1:]]
                     break
-        ids, start = [], 0
+        out, start = [], 0
         while start < n:
-            ids.append(ranks[piece[start:end[start]]])
-            start = end[start]
-        return struct.pack(f"<{len(ids)}I", *ids)
+            out.append(ids[start])
+            start = after[start]
+        return struct.pack(f"<{len(out)}I", *out)
 
 
 _encoder: Encoder | None = None
