@@ -43,10 +43,17 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log probability of the counted decisions, and the estimated probability of a one."""
-    coded = (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1)
-             - np.log(np.pi))
-    return coded, (ones + 0.5) / (zeros + ones + 1)
+    """The log probability of the counted decisions, and the estimated probability of a one.
+
+    Most decisions of a context never came up. Their log probability is exactly 0, and
+    their estimate one half, so only the others are worked out.
+    """
+    came_up = np.nonzero(zeros + ones)
+    coded, estimate = np.zeros_like(zeros), np.full_like(zeros, 0.5)
+    zero, one = zeros[came_up], ones[came_up]
+    coded[came_up] = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
+    estimate[came_up] = (one + 0.5) / (zero + one + 1)
+    return coded, estimate
 
 
 @dataclass
@@ -88,7 +95,7 @@ def weighted_tree(depth: int, level: np.ndarray, gram: np.ndarray, n: np.ndarray
         np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, depth + 1)]
 
     nodes = weigh(counts, parents)[1]
-    costs = mix(nodes, parents, *untouched(1))[0]
+    costs = [_byte_costs(ones) for ones in mix(nodes, parents, *untouched(1))[0]]
     first = np.cumsum([0, *map(len, contexts)])
     older = np.zeros((first[-1], 256), np.int32)
     for d in range(1, depth + 1):
@@ -137,8 +144,10 @@ def weigh(counts: list[np.ndarray], parents: list[np.ndarray],
                 np.add.at(known, parents[d + 1], counts[d + 1])
                 np.add.at(below, parents[d + 1], weighted)
             rest_coded, rest = _estimate(*_decisions(np.maximum(counts[d] - known, 0)))
-            weighted = np.logaddexp(coded, below + rest_coded) - np.log(2)
-            stop = np.exp(coded - np.log(2) - weighted)
+            came_up = np.nonzero(coded)
+            weighted, stop = np.zeros_like(coded), np.full_like(coded, 0.5)
+            weighted[came_up] = np.logaddexp(coded[came_up], (below + rest_coded)[came_up]) - np.log(2)
+            stop[came_up] = np.exp(coded[came_up] - np.log(2) - weighted[came_up])
         nodes.insert(0, tuple(values.astype(np.float32) for values in (stop, ones, rest)))
     return weighted, nodes
 
@@ -150,30 +159,35 @@ def untouched(nodes: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(nodes: list[tuple], parents: list[np.ndarray], share: np.ndarray,
         mixture: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """From the shortest contexts down: the log2 probability of each byte, by the mixture along the path.
+    """From the shortest contexts down: the probability of a one at each decision, by the mixture along the path.
 
     ``share`` is the weight left for the first nodes and ``mixture`` what shorter
     contexts predict; both are returned for the contexts below the last nodes.
     """
-    costs = []
+    ones = []
     for d, (stop, own, rest) in enumerate(nodes):
         if d:
             share, mixture = share[parents[d]], mixture[parents[d]]
         mixture = mixture + share * stop * own
         share = share * (1 - stop)
-        costs.append(_byte_costs(np.clip(mixture + share * rest, 1e-9, 1 - 1e-7)))
-    return costs, share, mixture
+        ones.append(np.clip(mixture + share * rest, 1e-9, 1 - 1e-7))
+    return ones, share, mixture
 
 
-def looked_up(gram: np.ndarray, shortest: int, contexts: list[np.ndarray], costs: list[np.ndarray],
+def looked_up(gram: np.ndarray, shortest: int, contexts: list[np.ndarray], ones: list[np.ndarray],
               out: np.ndarray) -> None:
-    """Set ``out`` to the cost of each gram's byte after its longest known context, if there is one."""
-    for d, (names, cost) in enumerate(zip(contexts, costs), shortest):
+    """Set ``out`` to the log2 probability of each gram's byte after its longest known context, if there is one."""
+    for d, (names, predicted) in enumerate(zip(contexts, ones), shortest):
         if len(names):
             context = (gram >> 8) & ((1 << 8 * d) - 1)
             at = np.minimum(np.searchsorted(names, context), len(names) - 1)
-            known = names[at] == context
-            out[known] = cost[at[known], gram[known] & 255]
+            known = np.flatnonzero(names[at] == context)
+            at, byte = at[known], gram[known] & 255
+            cost = np.zeros(len(known), np.float32)
+            for level in range(8):
+                one = predicted[at, (1 << level) - 1 + (byte >> (8 - level))]
+                cost += np.log2(np.where((byte >> (7 - level)) & 1, one, 1 - one))
+            out[known] = cost
 
 
 def _byte_costs(ones: np.ndarray) -> np.ndarray:

@@ -103,7 +103,7 @@ class ShortContexts:
     """The nodes of contexts of up to ``SHARED`` bytes, and what the longest of them hand down."""
 
     contexts: list[np.ndarray]
-    costs: list[np.ndarray]
+    ones: list[np.ndarray]
     share: np.ndarray
     mixture: np.ndarray
 
@@ -209,10 +209,10 @@ def prices(keys: DataFrame, model: LanguageModel) -> DataFrame:
             contexts, counts, parents = context_tree.counted(keys, n, SHARED + 1, depth, least)
             above = np.searchsorted(short.contexts[-1], contexts[0] & ((1 << 8 * SHARED) - 1))
             nodes = context_tree.weigh(counts, parents)[1]
-            costs = context_tree.mix(nodes, parents, short.share[above], short.mixture[above])[0]
+            ones = context_tree.mix(nodes, parents, short.share[above], short.mixture[above])[0]
             out = np.zeros(len(keys), np.float32)
-            context_tree.looked_up(keys, 0, short.contexts, short.costs, out)
-            context_tree.looked_up(keys, SHARED + 1, contexts, costs, out)
+            context_tree.looked_up(keys, 0, short.contexts, short.ones, out)
+            context_tree.looked_up(keys, SHARED + 1, contexts, ones, out)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(out)], ["key", "cost"])
 
     every = model.grams.unionByName(keys.select("key", F.lit(0).cast("long").alias("n")))
