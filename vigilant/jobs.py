@@ -28,6 +28,7 @@ from vigilant.plans import analytics, audit, quality, signals
 from vigilant.plans.incremental import CHANGED_REPORTS, IncrementalWarehouse
 from vigilant.plans.kept_staging import KeptStaging
 from vigilant.plans.load import run_full_load, run_merge
+from vigilant.plans.revisions import revision_changes
 from vigilant.plans.star import ACCUMULATE, REPLACE, key_drugs, named_drugs, star_from_pages, star_from_parsed
 from vigilant.schemas import CLEAN_DRUG_COLUMNS
 from vigilant.session import new_work_dir
@@ -346,6 +347,11 @@ def report_versions(spark, folder):
     return audit.report_versions(with_report_id(_staged_copies(spark, folder)))
 
 
+def report_revision_changes(spark, folder):
+    """What each follow-up copy of a report changed."""
+    return revision_changes(with_report_id(_staged_copies(spark, folder)))
+
+
 def new_ingredient_pairs(spark, folder):
     """Cleaned pairs of not-yet-loaded pages that the dimension lacks, with their usage."""
     incoming = skip_loaded(parsed_pages(spark, folder), ledger(spark, folder))
@@ -488,3 +494,11 @@ def rejected_files(spark, folder):
 
 def substance_reaction_signals(spark, folder):
     return signals.substance_reaction_signals(gold(spark, folder))
+
+
+def new_safety_signals(spark, folder):
+    """Substances and reactions that become a signal by loading the pages that are not loaded yet."""
+    wh = merge(spark, folder)
+    changed = star_from_parsed(wh.read(W.STAGED_PAGES)).copies.select(F.col("id").alias("event_id")).where(
+        "event_id is not null")
+    return signals.new_signals(gold(spark, folder), W.gold_from_warehouse(wh), changed)

@@ -1,48 +1,112 @@
-"""Disproportionate reporting: which reactions are reported with a substance more than expected."""
+"""Disproportionate reporting: which reactions are reported with a substance more than expected.
+
+The screening needs four counts: of all reports, of those with a substance, of those
+with a reaction, and of those with both. They are kept as tallies, which a load can
+update from the reports that it changed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilant.session import cut_lineage
 from vigilant.sources.warehouse import GoldTables
 
 LEAST_REPORTS, LEAST_RATIO, LEAST_CHI_SQUARE = 3, 2, 4
+SUBSTANCE, REACTION = "active_substance", "reaction_name"
 
 
-def substance_reaction_signals(gold: GoldTables) -> DataFrame:
+@dataclass(frozen=True)
+class Tallies:
+    """Distinct reports: in all, and by substance, reaction, and both (the last column is ``n``)."""
+
+    reports: int
+    substances: DataFrame
+    reactions: DataFrame
+    pairs: DataFrame
+
+    def changed(self, without: Tallies, plus: Tallies) -> Tallies:
+        """These tallies after some reports were taken out and others put in."""
+        def summed(part: str) -> DataFrame:
+            own, out, new = (getattr(t, part) for t in (self, without, plus))
+            both = own.unionByName(new).unionByName(out.withColumn("n", -F.col("n")))
+            return both.groupBy(*[c for c in own.columns if c != "n"]).agg(F.sum("n").alias("n")).where("n > 0")
+
+        return Tallies(self.reports - without.reports + plus.reports,
+                       *[summed(part) for part in ("substances", "reactions", "pairs")])
+
+
+def tallies(gold: GoldTables, of: DataFrame | None = None) -> Tallies:
+    """Count the reports of the fact table, or only those whose ids are in ``of`` (event_id)."""
+    reports = gold.events.select(F.col("id").alias("event_id")).where("event_id is not null").distinct()
+    if of is not None:
+        reports = reports.join(of, "event_id", "left_semi")
+    substances = (gold.drugs.select("event_id", "drug_id").join(reports, "event_id", "left_semi")
+                  .join(gold.dim.select(F.col("id").alias("drug_id"), SUBSTANCE), "drug_id")
+                  .select("event_id", SUBSTANCE).distinct())
+    reactions = (gold.reactions.where("reaction_name is not null").select("event_id", REACTION)
+                 .join(reports, "event_id", "left_semi").distinct())
+    count = lambda rows, *by: rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    return Tallies(reports.count(), count(substances, SUBSTANCE), count(reactions, REACTION),
+                   count(substances.join(reactions, "event_id"), SUBSTANCE, REACTION))
+
+
+def _reaches(n: Column, distance: Column, below: Column, ratio: Column) -> Column:
+    """Whether ``ratio``, n * distance**2 / below, is at least the threshold: exact near it, where 38 digits allow."""
+    exact = F.try_multiply(F.try_multiply(n.cast("decimal(38,0)"), distance), distance) >= F.try_multiply(
+        F.lit(LEAST_CHI_SQUARE).cast("decimal(38,0)"), below)
+    enough = ratio >= LEAST_CHI_SQUARE
+    return F.when(F.abs(ratio - LEAST_CHI_SQUARE) < 1e-6, F.coalesce(exact, enough)).otherwise(enough)
+
+
+def signals(counted: Tallies) -> DataFrame:
     """One row per substance and reaction reported together, with its reporting ratio.
 
-    Reports are the distinct ids of the report fact. ``prr`` compares how often
-    the reaction occurs in reports with the substance and in the others;
-    ``chi_square`` tells how far the counts are from independence. Both
-    thresholds of ``signal`` are judged on whole numbers, not on the rounded
-    ratios.
+    ``prr`` compares how often the reaction occurs in reports with the substance and in
+    the others; ``chi_square`` tells how far the counts are from independence. Both
+    thresholds of ``signal`` are judged on whole numbers, not on the rounded ratios.
     """
-    reports = gold.events.select(F.col("id").alias("event_id")).where("event_id is not null").distinct()
-    total = reports.count()
-    substances = (gold.drugs.select("event_id", "drug_id")
-                  .join(gold.dim.select(F.col("id").alias("drug_id"), "active_substance"), "drug_id")
-                  .select("event_id", "active_substance").distinct().join(reports, "event_id", "left_semi"))
-    reactions = (gold.reactions.where("reaction_name is not null").select("event_id", "reaction_name")
-                 .distinct().join(reports, "event_id", "left_semi"))
-    pairs = (substances.join(reactions, "event_id").groupBy("active_substance", "reaction_name")
-             .agg(F.count(F.lit(1)).alias("reports"))
-             .join(substances.groupBy("active_substance").agg(F.count(F.lit(1)).alias("substance_reports")),
-                   "active_substance")
-             .join(reactions.groupBy("reaction_name").agg(F.count(F.lit(1)).alias("reaction_reports")),
-                   "reaction_name"))
+    pairs = (counted.pairs.withColumnRenamed("n", "reports")
+             .join(counted.substances.withColumnRenamed("n", "substance_reports"), SUBSTANCE)
+             .join(counted.reactions.withColumnRenamed("n", "reaction_reports"), REACTION))
     a, s, r, n = (F.col("reports"), F.col("substance_reports"), F.col("reaction_reports"),
-                  F.lit(total).cast("long"))
+                  F.lit(counted.reports).cast("long"))
     whole = lambda c: c.cast("decimal(38,0)")
-    distance = whole(a * n - s * r)
-    above = whole(n) * distance * distance
-    below = whole(s * r) * whole((n - s) * (n - r))
+    distance = F.try_multiply(whole(a), whole(n)) - F.try_multiply(whole(s), whole(r))
+    below = F.try_multiply(F.try_multiply(whole(s), whole(r)), F.try_multiply(whole(n - s), whole(n - r)))
+    below_double = s.cast("double") * r * (n - s) * (n - r)
     prr = F.when(r != a, (a / s) / ((r - a) / F.nullif(n - s, F.lit(0))))
-    signal = ((a >= LEAST_REPORTS) & (below > 0) & (above >= LEAST_CHI_SQUARE * below)
-              & ((r == a) | (a * (n - s) >= LEAST_RATIO * s * (r - a))))
-    return pairs.select(
-        "active_substance", "reaction_name", "reports", "substance_reports", "reaction_reports",
-        prr.alias("prr"),
-        F.when(below > 0, above.cast("double") / below.cast("double")).alias("chi_square"),
-        signal.alias("signal"))
+    chi_square = F.when(below_double > 0, n * distance.cast("double") * distance.cast("double") / below_double)
+    signal = ((a >= LEAST_REPORTS) & (below_double > 0)
+              & _reaches(n, distance, below, chi_square)
+              & ((r == a) | (whole(a) * whole(n - s) >= LEAST_RATIO * whole(s) * whole(r - a))))
+    return pairs.select(SUBSTANCE, REACTION, "reports", "substance_reports", "reaction_reports",
+                        prr.alias("prr"), chi_square.alias("chi_square"), signal.alias("signal"))
+
+
+def substance_reaction_signals(gold: GoldTables) -> DataFrame:
+    """The signals of all reports; see :func:`signals`."""
+    return signals(tallies(gold))
+
+
+def new_signals(before: GoldTables, after: GoldTables, changed: DataFrame) -> DataFrame:
+    """Pairs that became signals when the reports of ``changed`` (event_id) were inserted or replaced.
+
+    The warehouse is counted once, as it was; the counts after the load follow from the
+    changed reports. A drug row whose id the dimension lacked can gain a name from a new
+    dimension row, so reports with such rows count as changed too.
+    """
+    added = after.dim.select(F.col("id").alias("drug_id")).join(
+        before.dim.select(F.col("id").alias("drug_id")), "drug_id", "left_anti")
+    named = before.drugs.join(added, "drug_id", "left_semi").select("event_id")
+    touched = cut_lineage(changed.select(F.col("event_id").cast("long")).unionByName(named).distinct(), "changed-reports")
+    old = tallies(before)
+    old = Tallies(old.reports, *[cut_lineage(t, "signal-tallies") for t in (old.substances, old.reactions, old.pairs)])
+    now = signals(old.changed(tallies(before, touched), tallies(after, touched))).where("signal")
+    then = signals(old).select(SUBSTANCE, REACTION, F.col("reports").alias("reports_before"), F.col("signal").alias("was"))
+    return (now.join(then, [SUBSTANCE, REACTION], "left").where("not coalesce(was, false)")
+            .select(SUBSTANCE, REACTION, F.coalesce("reports_before", F.lit(0)).cast("long").alias("reports_before"),
+                    "reports", "prr", "chi_square"))
