@@ -39,6 +39,7 @@ from vigilant.llm.wordhash import WHITE, word_hashes
 DEPTH = 5
 LEAST = 4
 SHARED = 2  # the longest contexts whose nodes every task has
+ROOT = (1 << 8 * (SHARED + 1)) - 1  # the bytes that name a context's subtree
 PORTION_BYTES = 64 << 20
 FREQUENT = 1 << 17
 WORD, GRAM = 0, 1
@@ -151,21 +152,22 @@ def fit(texts: DataFrame, text_col: str = "text", depth: int = DEPTH, least: int
 
 def _by_subtree(grams: DataFrame) -> DataFrame:
     """Rows (key, n), those of contexts that end in the same bytes together."""
-    root = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
-    return grams.select(root.alias("root"), "key", "n").repartition("root").sortWithinPartitions("root")
+    root = F.shiftright("key", 8).bitwiseAND(F.lit(ROOT))
+    return grams.select("key", "n").repartition(root).sortWithinPartitions(root)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys and counts of whole subtrees, several at a time."""
-    held = [np.zeros(0, np.int64)] * 3
+    held = [np.zeros(0, np.int64)] * 2
     for batch in batches:
         held = [np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns)]
-        whole = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+        roots = (held[0] >> 8) & ROOT
+        whole = np.searchsorted(roots, roots[-1]) if len(roots) else 0
         if whole:
-            yield held[1][:whole], held[2][:whole]
+            yield held[0][:whole], held[1][:whole]
             held = [column[whole:] for column in held]
     if len(held[0]):
-        yield held[1], held[2]
+        yield held[0], held[1]
 
 
 def _short_contexts(grams: DataFrame, depth: int, least: int) -> ShortContexts:
@@ -199,7 +201,10 @@ def _short_contexts(grams: DataFrame, depth: int, least: int) -> ShortContexts:
 
 
 def prices(keys: DataFrame, model: LanguageModel) -> DataFrame:
-    """The log2 probability (``cost``) of every byte with its context in ``keys`` or the training texts."""
+    """The log2 probability (``cost``) of every byte with its context in ``keys`` or the training texts.
+
+    ``keys`` may repeat; every key is priced once.
+    """
     shared = keys.sparkSession.sparkContext.broadcast(model.short)
     depth, least = model.depth, model.least
 
@@ -320,7 +325,7 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         F.array().cast("array<long>").alias("rare")).schema
     portions = _in_portions(rows, depth)
     asked = portions.where("key is not null").select("portion", "key")
-    priced = asked.join(prices(asked.select("key").distinct(), model), "key").select("portion", "key", "cost")
+    priced = asked.join(prices(asked.select("key"), model), "key").select("portion", "key", "cost")
     together = priced.unionByName(portions.where("key is null").select("portion", "row", "text"),
                                   allowMissingColumns=True).select("row", "text", "portion", "key", "cost")
     parts = staged(together.repartition("portion").sortWithinPartitions("portion", F.asc_nulls_last("key"))
