@@ -6,6 +6,7 @@ import math
 import os
 import random
 import struct
+import time
 from collections import Counter
 
 import numpy as np
@@ -136,6 +137,26 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r["page_id"] for r in found] == [1, 2, 3, 4, 5] and found[0]["text"] == found[1]["text"] == ""
 
 
+@pytest.mark.parametrize("source, pieces", [
+    ("<p title=it's>Hello, we don't stop <b>here</b> now</p>", ["Hello, we don't stop here now"]),
+    ("<p title=\"a > b\" class='x'>one</p><p title=\"open>two <b>three", ["one", "two three"]),
+    ("<div><button>Go</div><p>article</p><button><div>OK</div></button><p>more</p>", ["article", "more"]),
+    ("<p>a<svg><g>x<p>b<select><option>y<p>c<noscript>z</noscript>d", ["a", "b", "cd"]),
+    ("<p>a<template><div>x</div><template>y</template><p>z</template>b", ["ab"]),
+    ("<p>a<!-->b<!-- x -->c<script>if (a<b) '<p>'</script >d<style>y<p>z", ["abcd"]),
+    ("1 < 2 </3", ["1 < 2 </3"]),
+])
+def test_stray_quotes_and_missing_end_tags_lose_no_text(source, pieces):
+    assert [text for _, text in read_page(source).pieces] == pieces
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<svg>", "<a b='", "<p title=\"", "<button>", "</div>"])
+def test_a_megabyte_of_broken_markup_is_read_at_once(part):
+    start = time.process_time()
+    read_page(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
 def test_kept_nodes_never_have_a_dropped_parent():
     rng = np.random.default_rng(1)
     for _ in range(50):

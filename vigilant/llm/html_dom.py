@@ -9,18 +9,27 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 
+# A comment, a declaration, or a tag with its attributes. Only a quote right after "=" opens a
+# quoted value. Nothing is read twice, and markup that never ends reaches to the end of the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+    r"((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 TOKEN = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Their content is no text of the page.
-UNREAD = frozenset("script style noscript template svg iframe title textarea select button".split())
+# Their content is no text of the page. Without an end tag, the first two reach to the end of
+# the page, and the others to the next block.
+CODE = frozenset("script style".split())
+UNREAD = frozenset("noscript template svg iframe title textarea select button".split())
+NESTING = frozenset("template svg".split())
+UNREAD_TAG = re.compile(rf"<(/?)({'|'.join(sorted(UNREAD))})(?=[\s/>])", re.I)
+CODE_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in CODE}
 BLOCKS = frozenset(
     "html body main article section div header footer nav aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol"
     " li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th address details"
@@ -60,11 +69,27 @@ KINDS = {"article": 6, "main": 6, "p": 5, "blockquote": 5, "pre": 5, "h1": 4, "h
          "form": -2, "header": -1, "fieldset": -2, "dialog": -3, "address": -1}
 
 
+def _unread_ends(source: str) -> dict[int, int]:
+    """Where the end tag of each unread element stands, by the place of its start tag."""
+    ends, waiting = {}, {name: [] for name in UNREAD}
+    for tag in UNREAD_TAG.finditer(source):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name not in NESTING:
+                waiting[name].clear()
+            waiting[name].append(tag.start())
+        elif waiting[name]:
+            ends[waiting[name].pop()] = tag.start()
+    return ends
+
+
 def read_page(source: str) -> Page:
     """The block tree of a page and the facts that describe each node."""
     parent, tags, tokens, pieces = [-1], ["#page"], [(0, 0, 0)], []
     inputs, links = [0], {}
     open_nodes, link, at = [0], 0, 0
+    open_tags: Counter[str] = Counter()
+    unread_ends, unread = None, False
     run: list[str] = []
 
     def end_piece() -> None:
@@ -75,9 +100,12 @@ def read_page(source: str) -> Page:
 
     def close(upto: int) -> None:
         end_piece()
+        open_tags.subtract(tags[node] for node in open_nodes[upto:])
         del open_nodes[upto:]
 
     def add_text(text: str) -> None:
+        if unread:
+            return
         run.append(text)
         if link:
             links[open_nodes[-1]] = links.get(open_nodes[-1], 0) + len(text)
@@ -86,8 +114,7 @@ def read_page(source: str) -> Page:
     while at < length:
         tag = MARKUP.search(source, at)
         if tag is None:
-            rest = source[at:]
-            add_text(rest.partition("<")[0] if re.search(r"<[a-zA-Z/!]", rest) else rest)
+            add_text(source[at:])
             break
         if tag.start() > at:
             add_text(source[at:tag.start()])
@@ -96,22 +123,27 @@ def read_page(source: str) -> Page:
         if name is None:
             continue
         name = name.lower()
+        if name in BLOCKS:
+            unread = False
         if tag[1]:
             if name == "a":
                 link = 0
-            elif name in BLOCKS:
+            elif open_tags[name]:
                 for i in range(len(open_nodes) - 1, 0, -1):
                     if tags[open_nodes[i]] == name:
                         close(i)
                         break
             continue
+        if name in CODE and not tag[3].endswith("/"):
+            end = CODE_END[name].search(source, at)
+            at = end.start() if end else length
         if name in UNREAD:
             if name in ("textarea", "select", "button"):
                 inputs[open_nodes[-1]] += 1
             if not tag[3].endswith("/"):
-                ends = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
-                at = ends.end() if ends else length
-            continue
+                unread_ends = _unread_ends(source) if unread_ends is None else unread_ends
+                end = unread_ends.get(tag.start())
+                at, unread = (at, True) if end is None else (end, unread)
         if name == "a":
             link = 1
         elif name == "br" or name == "hr":
@@ -122,7 +154,7 @@ def read_page(source: str) -> Page:
             continue
         ended, holders = CLOSES.get(name, {"p"}), HOLDERS.get(name, ())
         first = len(open_nodes)
-        for i in range(len(open_nodes) - 1, 0, -1):
+        for i in range(len(open_nodes) - 1 if any(open_tags[t] for t in ended) else 0, 0, -1):
             if tags[open_nodes[i]] in holders:
                 break
             if tags[open_nodes[i]] in ended:
@@ -134,6 +166,7 @@ def read_page(source: str) -> Page:
         parent.append(open_nodes[-1])
         open_nodes.append(len(tags))
         tags.append(name)
+        open_tags[name] += 1
         inputs.append(0)
     end_piece()
     return Page(parent, _facts(parent, tags, tokens, inputs, links, pieces), pieces)
