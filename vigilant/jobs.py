@@ -24,7 +24,7 @@ from vigilant.operators import silver, staging
 from vigilant.operators.dimension import PAIR
 from vigilant.operators.upsert import skip_loaded
 from vigilant.operators.winners import with_report_id
-from vigilant.plans import analytics, audit, quality, signals
+from vigilant.plans import analytics, audit, duplicates, interactions, products, quality, signals
 from vigilant.plans.incremental import CHANGED_REPORTS, IncrementalWarehouse
 from vigilant.plans.kept_staging import KeptStaging
 from vigilant.plans.load import run_full_load, run_merge
@@ -502,3 +502,17 @@ def new_safety_signals(spark, folder):
     changed = star_from_parsed(wh.read(W.STAGED_PAGES)).copies.select(F.col("id").alias("event_id")).where(
         "event_id is not null")
     return signals.new_signals(gold(spark, folder), W.gold_from_warehouse(wh), changed)
+
+
+def drug_interaction_signals(spark, folder):
+    return interactions.drug_interaction_signals(gold(spark, folder))
+
+
+def duplicate_report_pairs(spark, folder):
+    return duplicates.duplicate_report_pairs(gold(spark, folder))
+
+
+def canonical_products(spark, folder):
+    """Spelling variants of brand names in the dimension, once all landed pages are loaded."""
+    wh = merge(spark, folder)
+    return products.canonical_products(wh.read(W.DIM_DRUG_INGREDIENT), wh.read(W.FACT_EVENT_DRUG))

@@ -39,16 +39,24 @@ class Tallies:
                        *[summed(part) for part in ("substances", "reactions", "pairs")])
 
 
-def tallies(gold: GoldTables, of: DataFrame | None = None) -> Tallies:
-    """Count the reports of the fact table, or only those whose ids are in ``of`` (event_id)."""
-    reports = gold.events.select(F.col("id").alias("event_id")).where("event_id is not null").distinct()
-    if of is not None:
-        reports = reports.join(of, "event_id", "left_semi")
+def report_names(gold: GoldTables, reports: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The distinct (event_id, substance) and (event_id, reaction) rows of ``reports`` (event_id), or of all reports."""
+    if reports is None:
+        reports = gold.events.select(F.col("id").alias("event_id")).where("event_id is not null").distinct()
     substances = (gold.drugs.select("event_id", "drug_id").join(reports, "event_id", "left_semi")
                   .join(gold.dim.select(F.col("id").alias("drug_id"), SUBSTANCE), "drug_id")
                   .select("event_id", SUBSTANCE).distinct())
     reactions = (gold.reactions.where("reaction_name is not null").select("event_id", REACTION)
                  .join(reports, "event_id", "left_semi").distinct())
+    return substances, reactions
+
+
+def tallies(gold: GoldTables, of: DataFrame | None = None) -> Tallies:
+    """Count the reports of the fact table, or only those whose ids are in ``of`` (event_id)."""
+    reports = gold.events.select(F.col("id").alias("event_id")).where("event_id is not null").distinct()
+    if of is not None:
+        reports = reports.join(of, "event_id", "left_semi")
+    substances, reactions = report_names(gold, reports)
     count = lambda rows, *by: rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     return Tallies(reports.count(), count(substances, SUBSTANCE), count(reactions, REACTION),
                    count(substances.join(reactions, "event_id"), SUBSTANCE, REACTION))
