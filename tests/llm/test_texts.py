@@ -57,6 +57,18 @@ def test_licences_are_found_by_phrase_and_notice(spark):
     assert tuple(found[4])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Creative Commons Attribution-NonCommercial 4.0", {"cc-by-nc"}),
+    ("a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence", {"cc-by-nc-sa"}),
+    ("Creative Commons Attribution 4.0 and CC BY-NC-SA", {"cc-by", "cc-by-nc-sa"}),
+    ("Licensed under the Apache 2.0 license", {"apache"}), ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("Eclipse Public License and GNU Free Documentation License", {"epl", "gfdl"}), ("Boost Software License", {"boost"}),
+])
+def test_the_longest_name_at_a_place_gives_the_label(text, labels):
+    index = license_scan.NoticeIndex(license_scan.NOTICES, 1000, {})
+    assert {label for label, *_ in index.find(license_scan.words_of(text))} == labels
+
+
 def test_a_common_notice_beside_a_rare_one_is_found():
     texts = {label: text for label, text, _ in license_scan.NOTICES}
     common = license_scan.words_of(texts["apache"])
@@ -169,6 +181,17 @@ def test_kept_nodes_never_have_a_dropped_parent():
         assert math.isclose(sum(o for o, k in zip(odds, kept) if k), best, abs_tol=1e-9)
 
 
+def test_clauses_weigh_by_target_negation_and_reported_speech():
+    words = {w: s for s, listed in toxicity.WORDS.items() for w in listed.split()}
+    lexicon = toxicity.Lexicon(words, {"idiot": 4.0, "kill": 4.0})
+    score = lambda text: toxicity.clauses(text, lexicon)
+    assert score("You are an idiot") == score("idiot, that is what you are, idiot you")[-1:] == [4.0]
+    assert score("I will kill you") == score("you I kill") == [4.0] > score("the frost may kill seedlings") > []
+    assert score("you are not an idiot") == score("She said: you are an idiot") == [2.0]
+    assert score("She said so. You are an idiot") == [4.0]
+    assert score("") == score("a plain text, you see") == []
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(6)
     plain = [f"w{i}" for i in range(300)]

@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Words are mapped to symbols: insult, threat, target, negation, reporting verb
-or other. Three small transducers read the symbols of a text and mark an
-insult or threat that follows a negation, stands in reported speech, or is
-aimed at somebody named earlier in the clause. Composed, they are one machine
-that reads each text once and adds up the weights of what it matched by mark.
+or other. Small transducers read the symbols in both directions and mark an
+insult or threat that has a target on either side in its clause, follows a
+negation, or stands in reported speech. The marks decide how much the match
+weighs: a threat counts little unless it is aimed at somebody, and a negated or
+reported match counts half. A clause scores as much as its heaviest match, and
+a text is judged by its heaviest clause and by all of its clauses together.
 
 The lexicon starts from short word lists. Labelled texts add word stems that
 occur in toxic texts far more often than in clean ones, weigh all entries, and
-fit how much each kind of match counts. At most ``SAMPLE`` labelled rows are
+fit how much clauses count. At most ``SAMPLE`` labelled rows are
 used, chosen by a hash of their id.
 
 NULL counts as the empty text. Texts without a match, the empty text too, get
@@ -34,7 +36,7 @@ from vigilant.llm.common import mapped, ship_package, staged
 SAMPLE = 20_000
 STEM_LETTERS = (4, 5, 6)
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(7)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PAUSE, END = range(8)
 
 # Short word lists in English, German, French and Spanish that start the lexicon.
 WORDS = {
@@ -48,28 +50,28 @@ WORDS = {
     REPORT: "said says wrote called claimed quoted sagte schrieb écrit dijo escribió",
 }
 TOKEN = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
-CLAUSE_ENDS = ".,;:!?\n"
+# Marks that end a clause. Reported speech goes on after the first kind.
+BREAKS = dict.fromkeys(",:", PAUSE) | dict.fromkeys(".;!?\n", END)
 
 # Marks that the transducers put on an insult or threat.
 NEGATED, REPORTED, AIMED = 1, 2, 4
-KINDS = 2 * 8  # insult or threat, with any set of marks
 
 Arcs = dict[tuple[int, int], tuple[int, int]]
 
 
-def marker(opens: int, mark: int, reach: int) -> Arcs:
-    """A transducer that marks matches up to ``reach`` words after symbol ``opens``, within a clause.
+def marker(opens: int, mark: int, reach: int, ends: tuple[int, ...] = (PAUSE, END)) -> Arcs:
+    """A transducer that marks matches up to ``reach`` words after symbol ``opens``, unless one of ``ends`` comes between.
 
     Arcs lead from (state, symbol) to (next state, mark); state 0 is closed,
     a higher one counts the words still in reach.
     """
     arcs: Arcs = {}
     for state in range(reach + 1):
-        for symbol in range(7):
+        for symbol in range(8):
             left = max(0, state - 1)
             if symbol == opens:
                 left = reach
-            elif symbol == END:
+            elif symbol in ends:
                 left = 0
             arcs[state, symbol] = (left, mark if state and symbol in (INSULT, THREAT) else 0)
     return arcs
@@ -83,8 +85,24 @@ def compose(first: Arcs, second: Arcs) -> Arcs:
             for (b, other), (to_b, mark_b) in second.items() if symbol == other}
 
 
-GRAMMAR = compose(compose(marker(NEGATION, NEGATED, 3), marker(REPORT, REPORTED, 12)),
-                  marker(TARGET, AIMED, 6))
+# The first machine reads a text forwards, the second backwards.
+FORWARDS = compose(compose(marker(NEGATION, NEGATED, 3), marker(REPORT, REPORTED, 12, (END,))), marker(TARGET, AIMED, 6))
+BACKWARDS = marker(TARGET, AIMED, 6)
+
+
+def marks(machine: Arcs, symbols: list[int]) -> list[int]:
+    """What the machine marks each symbol with."""
+    state, found = 0, []
+    for symbol in symbols:
+        state, mark = machine[state, symbol]
+        found.append(mark)
+    return found
+
+
+def force(symbol: int, marked: int) -> float:
+    """How much of its word's weight a match has in its clause."""
+    aimed = 1.0 if marked & AIMED else 0.9 if symbol == INSULT else 0.3
+    return aimed * (0.5 if marked & (NEGATED | REPORTED) else 1.0)
 
 
 @dataclass
@@ -115,29 +133,26 @@ def stems(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEM_LETTERS if len(word) > n)]
 
 
-def matches(text: str, lexicon: Lexicon) -> np.ndarray:
-    """The summed weights of insults and threats, by their marks."""
-    sums = np.zeros(KINDS)
-    tokens = TOKEN.findall(text.lower())
+def clauses(text: str, lexicon: Lexicon) -> list[float]:
+    """The score of every clause with an insult or threat, in order."""
     look_up = lexicon.look_up
-    symbols = [(END, 0.0) if t in CLAUSE_ENDS else look_up(t) for t in tokens]
-    if not any(s in (INSULT, THREAT) and w > 0 for s, w in symbols):
-        return sums
-    state = 0
-    for symbol, weight in symbols:
-        state, marks = GRAMMAR[state, symbol]
-        if symbol in (INSULT, THREAT):
-            sums[8 * (symbol == THREAT) + marks] += weight
-    return sums
-
-
-def features(sums: np.ndarray) -> np.ndarray:
-    """What the score is made of: how much was matched in all, and how much under each mark."""
-    sums = np.atleast_2d(sums)
-    marks = np.arange(KINDS)
-    parts = [sums.sum(axis=1), *(sums[:, (marks & m) > 0].sum(axis=1) for m in (NEGATED, REPORTED, AIMED)),
-             sums[:, 8:].sum(axis=1)]
-    return np.column_stack([np.ones(len(sums)), *(np.log1p(p) for p in parts)])
+    read = [(BREAKS[t], 0.0) if t in BREAKS else look_up(t) for t in TOKEN.findall(text.lower())]
+    if not any(weight > 0 for _, weight in read):
+        return []
+    symbols = [symbol for symbol, _ in read]
+    after, before = marks(FORWARDS, symbols), marks(BACKWARDS, symbols[::-1])[::-1]
+    scores = [0.0]
+    for (symbol, weight), a, b in zip(read, after, before):
+        if symbol in (PAUSE, END):
+            scores.append(0.0)
+        elif symbol in (INSULT, THREAT) and weight > 0:
+            scores[-1] = max(scores[-1], weight * force(symbol, a | b))
+    return [score for score in scores if score]
+
+
+def features(scores: list[float]) -> list[float]:
+    """What a text's score is made of: its heaviest clause, and all of its clauses."""
+    return [1.0, math.log1p(max(scores, default=0.0)), math.log1p(sum(scores))]
 
 
 @dataclass
@@ -146,7 +161,7 @@ class Model:
     weights: np.ndarray
 
     def score(self, text: str) -> float:
-        return float(_sigmoid(features(matches(text, self.lexicon)) @ self.weights)[0])
+        return float(_sigmoid(np.array(features(clauses(text, self.lexicon))) @ self.weights))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -172,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1)):
-                words = {t for t in TOKEN.findall((text.as_py() or "").lower()) if t not in CLAUSE_ENDS}
+                words = {t for t in TOKEN.findall((text.as_py() or "").lower()) if t not in BREAKS}
                 found[toxic.as_py()].update({"", *(s for w in words for s in stems(w))})
         names = [*(found[0].keys() | found[1].keys())]
         yield pa.RecordBatch.from_arrays(
@@ -186,7 +201,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     clean, toxic = (total["clean"], total["toxic"]) if total else (0, 0)
     if not clean or not toxic:  # nothing to tell apart: the word lists count alike
         weights = {w: 1.0 for w, s in symbols.items() if s in (INSULT, THREAT)}
-        return Model(Lexicon(symbols, weights), np.array([-3.0, 6.0, -1.0, -1.0, 0.5, 0.0]))
+        return Model(Lexicon(symbols, weights), np.array([-3.0, 4.0, 2.0]))
 
     # Candidates are stems whose excess in toxic texts is beyond what so many repeated stems
     # give by chance.
@@ -203,16 +218,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     weights = {stem: w for stem, w in weights.items() if w > 1}
     lexicon = Lexicon(symbols, weights)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [matches(t.as_py() or "", lexicon) for t in batch.column(0)]
+            facts = [features(clauses(t.as_py() or "", lexicon)) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sums, pa.list_(pa.float64())), batch.column(1)], ["sums", "toxic"])
+                [pa.array(facts, pa.list_(pa.float64())), batch.column(1)], ["facts", "toxic"])
 
-    rows = texts.transform(mapped, summed, "sums array<double>, toxic boolean").collect()  # bounded by `sample`
-    rows.sort(key=lambda r: (r["toxic"], r["sums"]))
-    return Model(lexicon, _regression(features(np.array([r["sums"] for r in rows])),
-                                      np.array([r["toxic"] for r in rows], float)))
+    rows = texts.transform(mapped, described, "facts array<double>, toxic boolean").collect()  # bounded by `sample`
+    rows.sort(key=lambda r: (r["toxic"], r["facts"]))
+    return Model(lexicon, _regression(np.array([r["facts"] for r in rows]), np.array([r["toxic"] for r in rows], float)))
 
 
 def _covering(texts: DataFrame, candidates: dict, listed: list[str]) -> list[str]:
