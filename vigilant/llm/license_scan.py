@@ -5,7 +5,8 @@ word stands. The document frequency of those words is counted over the whole
 corpus. In a document, every template whose key phrases stand there has its own
 words of highest inverse frequency looked up; each occurrence proposes a place
 where the template may begin. There the template's key phrases are verified
-word for word, which gives the label. The score is the share of the template's
+word for word, which gives the label; of key phrases that begin at one word, the
+longest counts. The score is the share of the template's
 words found in place, so a short or changed notice scores less but is not lost.
 
 Beside the templates, short base phrases are located wherever their words
@@ -17,6 +18,7 @@ A-Z. NULL counts as the empty text, which has no words.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -39,7 +41,10 @@ BASE_PHRASES = {
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0", ["apache license"]),
     ("apache", "Apache License 2.0", ["apache license"]),
+    ("apache", "Licensed under the Apache 2.0 License", ["apache 2 0 license"]),
+    ("apache", "SPDX-License-Identifier: Apache-2.0", ["license identifier apache"]),
     ("mit", "Released under the MIT License", ["mit license"]),
+    ("mit", "SPDX-License-Identifier: MIT", ["license identifier mit"]),
     ("mit", "MIT License", ["mit license"]),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
      " software and associated documentation files", ["permission is hereby granted free of charge"]),
@@ -49,9 +54,12 @@ NOTICES = [
     ("bsd", "Licensed under the BSD License", ["bsd license"]),
     ("bsd", "BSD 3-Clause License", ["bsd 3 clause"]),
     ("bsd", "BSD 2-Clause License", ["bsd 2 clause"]),
+    ("bsd", "SPDX-License-Identifier: BSD-3-Clause", ["license identifier bsd"]),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with"
      " or without fee is hereby granted", ["permission to use copy modify", "is hereby granted"]),
     ("isc", "Licensed under the ISC License", ["isc license"]),
+    ("isc", "SPDX-License-Identifier: ISC", ["license identifier isc"]),
+    ("gpl", "SPDX-License-Identifier: GPL-3.0-or-later", ["license identifier gpl"]),
     ("gpl", "This work is licensed under the GNU General Public License, version 3",
      ["gnu general public license"]),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms"
@@ -61,13 +69,21 @@ NOTICES = [
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms"
      " of the GNU Lesser General Public License", ["lesser general public license"]),
     ("lgpl", "Licensed under the GNU Lesser General Public License", ["lesser general public license"]),
+    ("lgpl", "SPDX-License-Identifier: LGPL-2.1", ["license identifier lgpl"]),
     ("lgpl", "GNU Lesser General Public License", ["lesser general public license"]),
     ("agpl", "Licensed under the GNU Affero General Public License", ["affero general public license"]),
+    ("agpl", "SPDX-License-Identifier: AGPL-3.0", ["license identifier agpl"]),
     ("agpl", "GNU Affero General Public License", ["affero general public license"]),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      ["mozilla public license"]),
     ("mpl", "Licensed under the Mozilla Public License 2.0", ["mozilla public license"]),
     ("mpl", "Mozilla Public License", ["mozilla public license"]),
+    ("mpl", "SPDX-License-Identifier: MPL-2.0", ["license identifier mpl"]),
+    ("epl", "Eclipse Public License", ["eclipse public license"]),
+    ("epl", "SPDX-License-Identifier: EPL-2.0", ["license identifier epl"]),
+    ("boost", "Boost Software License", ["boost software license"]),
+    ("boost", "SPDX-License-Identifier: BSL-1.0", ["license identifier bsl"]),
+    ("gfdl", "GNU Free Documentation License", ["gnu free documentation license"]),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
      ["creative commons attribution"]),
     ("cc-by", "Creative Commons Attribution", ["creative commons attribution"]),
@@ -77,6 +93,8 @@ NOTICES = [
     ("cc-by-sa", "CC BY-SA", ["cc by sa"]),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0", ["cc by nd"]),
     ("cc-by-nd", "CC BY-ND", ["cc by nd"]),
+    ("cc-by-nc-sa", "CC BY-NC-SA", ["cc by nc sa"]),
+    ("cc-by-nc-nd", "CC BY-NC-ND", ["cc by nc nd"]),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or"
      " neighboring rights to this work", ["has waived all copyright"]),
     ("cc0", "Licensed under CC0 1.0", ["cc0"]),
@@ -86,6 +104,13 @@ NOTICES = [
     ("unlicense", "Released under the Unlicense", ["unlicense"]),
     ("unlicense", "Unlicense", ["unlicense"]),
 ]
+# The conditions of Creative Commons licences as they are written out.
+CONDITIONS = {"nc": ["NonCommercial", "Non-Commercial"], "sa": ["ShareAlike", "Share-Alike"],
+              "nd": ["NoDerivatives", "No-Derivatives", "NoDerivs"]}
+for _kind in ("nc", "sa", "nd", "nc-sa", "nc-nd"):
+    for _names in itertools.product(*(CONDITIONS[part] for part in _kind.split("-"))):
+        _title = "-".join(("Creative Commons Attribution", *_names))
+        NOTICES.append((f"cc-by-{_kind}", _title, [_title.lower().replace("-", " ")]))
 
 # Words looked up for each template in a document, those of highest inverse frequency first.
 RAREST = 12
@@ -142,6 +167,7 @@ class NoticeIndex:
                               if word in rare.get(notice, ()))
         # Of the templates and positions that rest on one key phrase, the one with most words in place counts.
         best: dict[tuple[str, int], tuple[int, float, int, int]] = {}
+        ends: dict[tuple[str, int], int] = {}  # of the key phrases
         for notice, start in starts:
             template = self.words[notice]
             low, high = max(0, start - SLACK), start + len(template) + SLACK
@@ -156,7 +182,13 @@ class NoticeIndex:
                 at = min(places[0], key=lambda place: abs(place - expected))
                 key = self.notices[notice][0], low + at
                 best[key] = max(best.get(key, found), found)
-        return sorted({(label, first, last, share) for (label, _), (_, share, first, last) in best.items()})
+                ends[key] = max(ends.get(key, 0), low + at + len(self.keys[notice][0]))
+        # A key phrase inside a longer one, such as "cc by nc" in "cc by nc sa", names no licence of its own.
+        longest: dict[int, int] = {}
+        for (_, at), end in ends.items():
+            longest[at] = max(longest.get(at, 0), end)
+        return sorted({(label, first, last, share) for (label, at), (_, share, first, last) in best.items()
+                       if ends[label, at] == longest[at]})
 
     def _looked_up(self, notice: int, present: set[bytes]) -> set[bytes]:
         """The rarest word of each key phrase, so that no place of it is missed, and the rarest others."""
