@@ -3,9 +3,9 @@
 A sketch keeps every hash of a text's word shingles that lies below a fixed
 fraction of the hash range. As the threshold is the same for all texts, the
 sketch of a union is the union of the sketches, and the share of a small text
-that a very large one contains can be estimated from their sketches alone. The
-smallest hash is kept even if it is above the threshold, so that short texts
-are told apart too.
+that a very large one contains can be estimated from their sketches alone. Only
+a text without any hash below the threshold, which has but a few shingles,
+keeps its smallest one instead, so that no two different texts look empty.
 
 Words are runs without ASCII white space. A text with fewer words than a
 shingle is one shingle; a text without words, or NULL, has an empty sketch.
@@ -22,7 +22,7 @@ from vigilant.operators.numbering import dense_ordinal
 
 SHINGLE_WORDS = 5
 # Hashes whose highest bits are zero are kept: one in 2 ** FRACTION_BITS.
-FRACTION_BITS = 3
+FRACTION_BITS = 1
 
 
 def with_sketch(docs: DataFrame, text: str, sketch: str, shingle_words: int = SHINGLE_WORDS,
