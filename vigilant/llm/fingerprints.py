@@ -22,7 +22,7 @@ from vigilant.operators.numbering import dense_ordinal
 
 SHINGLE_WORDS = 5
 # Hashes whose highest bits are zero are kept: one in 2 ** FRACTION_BITS.
-FRACTION_BITS = 1
+FRACTION_BITS = 3
 
 
 def with_sketch(docs: DataFrame, text: str, sketch: str, shingle_words: int = SHINGLE_WORDS,
