@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilant.plans.signals import report_names
+from vigilant.session import cut_lineage
 from vigilant.sources.warehouse import GoldTables
 
 PATIENT = ["patient_sex", "patient_onset_age", "patient_onset_age_unit"]
@@ -32,8 +33,8 @@ def duplicate_report_pairs(gold: GoldTables) -> DataFrame:
     long as the other cannot match. A pair that meets at several items counts at the first.
     """
     patients = gold.events.select(F.col("id").alias("event_id"), *PATIENT).dropna().distinct()
-    reports = patients.join(item_lists(gold), "event_id")
-    kinds = reports.groupBy(*PATIENT, "items").agg(F.min("event_id").alias("kind"))
+    reports = cut_lineage(patients.join(item_lists(gold), "event_id"), "report-items")
+    kinds = cut_lineage(reports.groupBy(*PATIENT, "items").agg(F.min("event_id").alias("kind")), "report-kinds")
     members = reports.join(kinds, [*PATIENT, "items"]).select("event_id", "kind", *PATIENT)
 
     half = F.slice("items", F.lit(1), F.floor(F.size("items") / 2).cast("int") + 1)
