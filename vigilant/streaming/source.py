@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.sources.pages import PAGE_COLUMNS, with_file_columns
+from vigilant.streaming.warehouse import BATCHES_PER_RUN
 
 DEFAULT_FILES_PER_BATCH = 50
 
@@ -30,13 +31,17 @@ def landing_stream(spark: SparkSession, folder: str,
 def append_landings(pages: DataFrame, table: str, max_files: int = DEFAULT_FILES_PER_BATCH) -> None:
     """Append landed files to a Parquet landing table, about in landing order.
 
-    Each Parquet file holds at most ``max_files`` of them, which a stream takes as one batch.
+    Each Parquet file holds at most ``max_files`` of them, about as many as one batch.
     """
     (pages.repartitionByRange("landed_at", "file_name").sortWithinPartitions("landed_at", "file_name")
      .select(*PAGE_COLUMNS).write.option("maxRecordsPerFile", max_files).mode("append").parquet(table))
 
 
 def landing_table_stream(spark: SparkSession, table: str) -> DataFrame:
-    """A streaming DataFrame of (file_name, landed_at, body) over a Parquet landing table."""
+    """A streaming DataFrame of (file_name, landed_at, body) over a Parquet landing table.
+
+    It hands over up to :data:`BATCHES_PER_RUN` Parquet files at once, which are still loaded
+    in batches (see :func:`vigilant.streaming.loader.load_stream`).
+    """
     return (spark.readStream.schema("file_name string, landed_at timestamp, body string")
-            .option("maxFilesPerTrigger", "1").option("maxFileAge", "36500d").parquet(table))
+            .option("maxFilesPerTrigger", str(BATCHES_PER_RUN)).option("maxFileAge", "36500d").parquet(table))

@@ -1,60 +1,64 @@
 """An append-only warehouse that batches of landed pages are merged into.
 
-Every batch ``N`` writes only its own partitions (``batch_id=N``) of these
-logs and then a commit marker:
+Batches are merged one after the other in effect, but the same Spark jobs merge many
+consecutive batches: such a *run* costs about as much as a single batch, and what a
+batch brings is told by its number in every row. Each run writes only its own folder
+(``run=N``, the number of its first batch) of these logs and then its commit markers:
 
 ``dim``
-    product and substance pairs first seen in batch N, with ids numbered
-    after the largest id of earlier batches (written first, so facts can be
-    keyed against it);
+    product and substance pairs with the batch that saw them first, numbered in that
+    order after the largest id of earlier runs (written first, so facts can be keyed
+    against it);
 ``copies``
-    the report copies that batch N applied: the batch's highest-ranked copy
-    of each id, kept only when it outranks the copy already stored;
+    the report copies that each batch applied: the batch's highest-ranked copy
+    of each id, kept only when it outranks those of all earlier batches;
 ``drugs`` / ``reactions``
     the cleaned, deduplicated children of those copies;
 ``monthly``
-    report-count changes per transmission month (+1 for the applied copy,
+    report-count changes per batch and transmission month (+1 for an applied copy,
     -1 for the copy it replaced);
 ``rejected``
-    page files of the batch whose body is not one JSON object;
+    page files whose body is not one JSON object;
 ``files``
-    the names of all files of the batch;
+    the names of all files of each batch;
 ``summary``
-    one row with the batch's counts of loaded and rejected files, and of reports without an id.
+    one row per batch with its counts of loaded and rejected files, and of reports without an id.
 
 The current warehouse is then a pure function of the committed logs: each
 report's highest-ranked stored copy, its children from the same batch, the
 union of dimension additions and the summed monthly changes. Because a copy
 is applied only when it outranks the stored one, the result does not depend
-on arrival order, batch boundaries or redelivered files, and a batch can be
-rerun after a failure: it reads only earlier batches and overwrites only its
-own partitions. Readers see committed batches only, so a batch that failed
-half-way is never visible.
-
-:meth:`StreamingWarehouse.load_new` loads the files that no committed batch
-holds yet, as the next batch. A stream that repeats a batch after a restart, or
-starts again from a new checkpoint, therefore neither rewrites nor repeats
+on arrival order, batch boundaries or redelivered files, and a run can be
+repeated after a failure: it reads only earlier runs and overwrites only its
+own folders. Readers see committed runs only, so one that failed half-way is
+never visible.
+
+:meth:`StreamingWarehouse.load_batches` loads files as the next batches. Its callers
+leave out what a committed batch holds already. A stream that repeats a batch after a
+restart, or starts again from a new checkpoint, therefore neither rewrites nor repeats
 anything, and files that land late are loaded whatever their names.
 
-Each batch reads the ``(id, rank)`` columns of earlier copies for the ids it
-brings, not whole tables, and writes only what changed, so the cost of a
-batch grows with the batch, not with the history (apart from that narrow
+Each run reads the ``(id, rank)`` columns of earlier copies for the ids it
+brings, not whole tables, and writes only what changed, so its cost
+grows with the files it loads, not with the history (apart from that narrow
 column scan).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigilant.functions.cleaning import truncate_month
-from vigilant.operators.dimension import PAIR, assign_ids, max_id, new_pairs
-from vigilant.operators.winners import rank_of
+from vigilant.operators.dimension import PAIR, max_id
+from vigilant.operators.numbering import dense_ordinal
+from vigilant.operators.winners import rank_of, winning_copies
 from vigilant.operators.silver import report_columns
-from vigilant.plans.star import drug_entries, key_drugs, reaction_entries, star_from_parsed
+from vigilant.plans.star import copies_with_id, drug_entries, key_drugs, reaction_entries
 from vigilant.schemas import (
     DIM_COLUMNS,
     FACT_EVENT_COLUMNS,
@@ -62,11 +66,18 @@ from vigilant.schemas import (
     FACT_EVENT_REACTION_COLUMNS,
     RANK_FIELDS,
 )
+from vigilant.session import cut_lineage, new_work_dir
 from vigilant.sources.pages import CORRUPT, EMPTY, OK, parse_pages
 from vigilant.sources.warehouse import run_together
 
 COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, SUMMARY, COMMITS = (
     "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "summary", "_commits")
+BATCH = "batch_id"
+
+RANK_DDL = "file_date: date, page: long, position: int, source_file: string, landed_at: timestamp"
+
+# Batches that are merged by the same jobs. A failure repeats at most as many.
+BATCHES_PER_RUN = 1000
 
 
 class StreamingWarehouse:
@@ -78,12 +89,12 @@ class StreamingWarehouse:
 
     # ------------------------------------------------------------ storage
 
-    def path(self, log: str, batch_id: int | None = None) -> str:
+    def path(self, log: str, run: int | None = None) -> str:
         base = f"{self.root}/{log}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
+        return base if run is None else f"{base}/run={run}"
 
-    def _write(self, df: DataFrame, log: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(log, batch_id))
+    def _write(self, df: DataFrame, log: str, run: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(log, run))
 
     def _log(self, log: str) -> DataFrame | None:
         try:
@@ -108,105 +119,86 @@ class StreamingWarehouse:
         row = commits.orderBy(F.col("batch_id").desc()).select("mark").first()
         return row["mark"] if row else None
 
-    def _earlier(self, log: str, batch_id: int) -> DataFrame | None:
-        """Rows of ``log`` written by batches before ``batch_id`` (partition-pruned)."""
+    def _earlier(self, log: str, run: int) -> DataFrame | None:
+        """Rows of ``log`` written before ``run`` (partition-pruned)."""
         df = self._log(log)
-        return None if df is None else df.where(F.col("batch_id") < F.lit(batch_id))
+        return None if df is None else df.where(F.col("run") < F.lit(run))
 
     def _committed(self, log: str) -> DataFrame | None:
-        df = self._log(log)
-        batches = self.committed_batches()
-        if df is None or not batches:
+        df, commits = self._log(log), self._log(COMMITS)
+        if df is None or commits is None:
             return None
-        return df.where(F.col("batch_id").isin(batches))
+        return df.where(F.col("run").isin([r["run"] for r in commits.select("run").distinct().collect()]))
 
-    # ------------------------------------------------------------ one batch
+    # ------------------------------------------------------------ batches
 
     def not_loaded(self, pages: DataFrame) -> DataFrame:
         """The landed files whose names no committed batch holds."""
         files = self._committed(FILES)
         return pages if files is None else pages.join(files.select("file_name"), "file_name", "left_anti")
 
-    def load_new(self, pages: DataFrame, mark: str | None = None) -> bool:
-        """Load those of ``pages`` that are not loaded yet as the next batch, if there are any."""
-        fresh = self.not_loaded(pages)
-        if fresh.isEmpty():
-            return False
-        self.process_batch(fresh, max(self.committed_batches(), default=-1) + 1, mark)
-        return True
+    def load_batches(self, pages: DataFrame, staging: str | None = None, batches_per_run: int = BATCHES_PER_RUN) -> None:
+        """Load landed files as the next batches, in the order of their ``batch_no``.
+
+        Column ``batch_no`` counts from 0, and ``mark`` is the high-water mark to record for the
+        file's batch (NULL for none). The files are parsed once, and written by run to a new
+        folder below ``staging``.
+        """
+        first = max(self.committed_batches(), default=-1) + 1
+        run = F.floor(F.col("batch_no") / batches_per_run) * batches_per_run
+        parsed = (parse_pages(pages, keep=["batch_no", "mark"])
+                  .withColumn(BATCH, F.col("batch_no") + first).withColumn("run", run.cast("long") + first).drop("batch_no"))
+        folder = f"{staging or new_work_dir(self.spark, 'batches')}/{uuid.uuid4().hex[:12]}"
+        parsed.write.partitionBy("run").parquet(folder)
+        staged = self.spark.read.schema(parsed.schema).parquet(folder)
+        for row in staged.select("run").distinct().orderBy("run").collect():
+            self._merge(staged.where(F.col("run") == row["run"]).drop("run"), row["run"])
 
     def process_batch(self, pages: DataFrame, batch_id: int, mark: str | None = None) -> None:
         """Merge one batch of landed files (file_name, landed_at, body) and commit it."""
-        parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        self._merge(cut_lineage(parse_pages(pages).select(
+            "*", F.lit(batch_id).cast("long").alias(BATCH), F.lit(mark).cast("string").alias("mark"))), batch_id)
+
+    def _merge(self, parsed: DataFrame, run: int) -> None:
+        """Merge parsed files, which name their batch and its mark, and commit their batches."""
+        copies = copies_with_id(parsed, [BATCH])
+        stored = self._stored(copies.select("id"), run)
+        applied = outranking_earlier(winning_copies(copies, [BATCH]), stored).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            incoming = star_from_parsed(parsed).winners.withColumn("_rank", rank_of())
-            applied, replaced = self._applied(incoming, batch_id)
-            applied = applied.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                entries = drug_entries(applied)
-                self.write_dimension(entries, batch_id)
-                rejected = (parsed.where(F.col("status") == CORRUPT)
-                            .select(F.col("source_file").alias("file_name"), "landed_at"))
-                self.write_facts(applied, entries, reaction_entries(applied), replaced, batch_id,
-                                 rejected)
-                names = parsed.select(F.col("source_file").alias("file_name")).distinct()
-                run_together([lambda: self._write(names, FILES, batch_id),
-                              lambda: self._write(_summary(parsed, mark), SUMMARY, batch_id)])
-                self.commit(batch_id, mark)
-            finally:
-                applied.unpersist()
+            entries = drug_entries(applied, [BATCH])
+            self._write_dimension(entries, run)
+            dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
+            kept = (applied.select(BATCH, *RANK_FIELDS, *report_columns(id_col="id"))
+                    .withColumn("month", truncate_month("transmission_date")))
+            name = F.col("source_file").alias("file_name")
+            logs = {DRUGS: key_drugs(entries, dim, [BATCH]), REACTIONS: reaction_entries(applied, [BATCH]),
+                    COPIES: kept, MONTHLY: monthly_changes(kept, stored),
+                    REJECTED: parsed.where(F.col("status") == CORRUPT).select(BATCH, name, "landed_at"),
+                    FILES: parsed.select(BATCH, name).distinct(), SUMMARY: _summary(parsed)}
+            run_together([lambda log=log, rows=rows: self._write(rows, log, run) for log, rows in logs.items()])
+            # The marks come last: only after every table of their batches is written.
+            summary = self.spark.read.parquet(self.path(SUMMARY, run))
+            self._write(summary.select(BATCH, F.col("last_file").alias("mark")).coalesce(1), COMMITS, run)
         finally:
-            parsed.unpersist()
+            applied.unpersist()
 
-    def _applied(self, incoming: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Incoming winners that outrank the stored copy, and the stored copies they replace."""
-        earlier = self._earlier(COPIES, batch_id)
-        if earlier is None:
-            empty = self.spark.createDataFrame([], "id int, month date")
-            return incoming, empty
-        ids = incoming.select("id")
-        stored = (earlier.select("id", "month", *RANK_FIELDS)
-                  .join(ids, "id", "left_semi")
-                  .groupBy("id")
-                  .agg(F.max_by(F.struct("month", rank_of().alias("rank")), rank_of()).alias("_s"))
-                  .select("id", F.col("_s.month").alias("month"), F.col("_s.rank").alias("_stored")))
-        joined = incoming.join(stored.select("id", "_stored"), "id", "left")
-        wins = F.col("_stored").isNull() | (F.col("_rank") > F.col("_stored"))
-        applied = joined.where(wins).drop("_stored")
-        replaced = stored.join(applied.select("id"), "id", "left_semi").select("id", "month")
-        return applied, replaced
-
-    def write_dimension(self, entries: DataFrame, batch_id: int) -> None:
-        """Append the batch's unseen pairs, numbered after the largest earlier id."""
-        earlier = self._earlier(DIM, batch_id)
+    def _stored(self, ids: DataFrame, run: int) -> DataFrame:
+        """The copy that earlier runs left of each report in ``ids``: its batch, month and rank."""
+        earlier = self._earlier(COPIES, run)
         if earlier is None:
-            added = assign_ids(entries.select(*PAIR), 0)
-        else:
-            added = assign_ids(new_pairs(entries, earlier), max_id(earlier))
-        self._write(added, DIM, batch_id)
-
-    def write_facts(self, applied: DataFrame, entries: DataFrame, reactions: DataFrame,
-                    replaced: DataFrame, batch_id: int, rejected: DataFrame | None = None) -> None:
-        """Write the batch's facts, monthly changes and rejected files (as concurrent jobs)."""
-        dim = self._log(DIM).where(F.col("batch_id") <= F.lit(batch_id)).select(*DIM_COLUMNS)
-        copies = (applied.select(*RANK_FIELDS, *report_columns(id_col="id"))
-                  .withColumn("month", truncate_month("transmission_date")))
-        delta = (copies.select("month", F.lit(1).alias("delta"))
-                 .unionByName(replaced.select("month", F.lit(-1).alias("delta")))
-                 .groupBy("month").agg(F.sum("delta").cast("long").alias("delta")))
-        writes = [(key_drugs(entries, dim), DRUGS), (reactions, REACTIONS), (copies, COPIES),
-                  (delta, MONTHLY)]
-        if rejected is not None:
-            writes.append((rejected, REJECTED))
-        run_together([lambda df=df, log=log: self._write(df, log, batch_id) for df, log in writes])
-
-    def commit(self, batch_id: int, mark: str | None = None) -> None:
-        marker = self.spark.createDataFrame([(mark,)], T.StructType([T.StructField("mark", T.StringType())]))
-        self._write(marker, COMMITS, batch_id)
-
-    def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` entry point; the stream's own batch number plays no part."""
-        self.load_new(pages)
+            return self.spark.createDataFrame([], f"id int, {BATCH} long, month date, stored struct<{RANK_DDL}>")
+        return cut_lineage(earlier.select("id", BATCH, "month", *RANK_FIELDS)
+                           .join(ids, "id", "left_semi").groupBy("id")
+                           .agg(F.max_by(F.struct(BATCH, "month", rank_of().alias("stored")), rank_of()).alias("_s"))
+                           .select("id", "_s.*"))
+
+    def _write_dimension(self, entries: DataFrame, run: int) -> None:
+        """Append the unseen pairs, numbered batch by batch after the largest earlier id."""
+        earlier = self._earlier(DIM, run)
+        added, start = entries.groupBy(*PAIR).agg(F.min(BATCH).alias(BATCH)), 0
+        if earlier is not None:
+            added, start = added.join(earlier.select(*PAIR), PAIR, "left_anti"), max_id(earlier)
+        self._write(dense_ordinal(added, [BATCH, *PAIR], "id", start).select(*DIM_COLUMNS, BATCH), DIM, run)
 
     # ------------------------------------------------------------ current state
 
@@ -259,14 +251,33 @@ class StreamingWarehouse:
         return self._committed(REJECTED).select("file_name", "landed_at").distinct()
 
 
-def _summary(parsed: DataFrame, mark: str | None) -> DataFrame:
-    """Counts of one batch of parsed files."""
+def outranking_earlier(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming copies (one an id and batch) that outrank the stored copy and those of all earlier batches."""
+    before = Window.partitionBy("id").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    best = F.greatest(F.max(rank_of()).over(before), "stored")
+    return (incoming.join(stored.select("id", "stored"), "id", "left").withColumn("_best", best)
+            .where(F.col("_best").isNull() | (rank_of() > F.col("_best"))).drop("stored", "_best"))
+
+
+def monthly_changes(applied: DataFrame, stored: DataFrame) -> DataFrame:
+    """Changes of the report counts by batch and month: a copy counts until a later batch replaces it."""
+    columns = ["id", BATCH, "month"]
+    following = F.lead(BATCH).over(Window.partitionBy("id").orderBy(BATCH))
+    replaced = (applied.select(*columns).unionByName(stored.select(*columns))
+                .withColumn(BATCH, following).where(F.col(BATCH).isNotNull()))
+    return (applied.select(BATCH, "month", F.lit(1).alias("delta"))
+            .unionByName(replaced.select(BATCH, "month", F.lit(-1).alias("delta")))
+            .groupBy(BATCH, "month").agg(F.sum("delta").cast("long").alias("delta")))
+
+
+def _summary(parsed: DataFrame) -> DataFrame:
+    """Counts of every batch of parsed files."""
     count = lambda test: F.coalesce(F.sum(test.cast("long")), F.lit(0)).cast("long")
     nameless = F.size(F.filter("results", lambda report: report["safetyreportid"].isNull()))
-    return parsed.agg(F.lit(mark).cast("string").alias("last_file"),
-                      count(F.col("status").isin(OK, EMPTY)).alias("files_loaded"),
-                      count(F.col("status") == CORRUPT).alias("files_rejected"),
-                      count(F.when(F.col("status") == OK, nameless)).alias("reports_without_id"))
+    return parsed.groupBy(BATCH).agg(F.max("mark").alias("last_file"),
+                                     count(F.col("status").isin(OK, EMPTY)).alias("files_loaded"),
+                                     count(F.col("status") == CORRUPT).alias("files_rejected"),
+                                     count(F.when(F.col("status") == OK, nameless)).alias("reports_without_id"))
 
 
 def _schema_of(columns: list[str]) -> str:
