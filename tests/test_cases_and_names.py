@@ -8,7 +8,8 @@ from itertools import combinations
 from vigilant.operators.components import connected_components
 from vigilant.plans.duplicates import duplicate_report_pairs
 from vigilant.plans.interactions import drug_interaction_signals
-from vigilant.plans.products import canonical_products
+from vigilant.plans.products import canonical_products, variant_links
+from vigilant.session import cut_lineage
 from vigilant.sources.warehouse import GoldTables
 
 DIM = "id int, medicinal_product string, active_substance string"
@@ -63,6 +64,13 @@ def test_canonical_products_equal_all_pairs(spark):
     assert len(found) == len(dim) and {tuple(r) for r in found} == want
 
 
+def test_shortened_names_are_not_broadcast(spark, capsys):
+    dim = cut_lineage(spark.createDataFrame([(i, f"{i} " + "b" * 300, "s") for i in range(50)], DIM))
+    variant_links(dim).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def made_up_reports(spark, rng, n):
     events = [(i if i else None, rng.choice((True, True, False, None)), rng.choice("mf"), rng.choice((40.0, 40.0, 41.0, None)),
                rng.choice(("year", "year", None))) for i in range(n)]

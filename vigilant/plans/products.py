@@ -19,6 +19,8 @@ def variant_links(dim: DataFrame) -> DataFrame:
     No two names are compared: each is looked up by what is left of it without one
     character, or before a space or hyphen. Names that differ in one character agree
     in the rest and its place, so they are linked to the first of their group only.
+    The joins are merge joins: the names without one character are many times as large
+    as the dimension, which Spark cannot tell beforehand, so it might broadcast them.
     """
     names = dim.where((F.col(NAME) != UNKNOWN) & (F.col(SUBSTANCE) != UNKNOWN)).select("id", SUBSTANCE, NAME)
     rest = lambda at: F.concat(F.substring(NAME, F.lit(1), at - 1), F.substring(NAME, at + 1, F.length(NAME)))
@@ -28,12 +30,12 @@ def variant_links(dim: DataFrame) -> DataFrame:
 
     group = shorter.groupBy(SUBSTANCE, "at", "rest").agg(
         F.min("id").alias("b"), F.min(NAME).alias("least"), F.max(NAME).alias("greatest"))
-    replaced = shorter.join(group.where("least <> greatest"), [SUBSTANCE, "at", "rest"]).select(F.col("id").alias("a"), "b")
+    replaced = shorter.join(group.where("least <> greatest").hint("merge"), [SUBSTANCE, "at", "rest"]).select(F.col("id").alias("a"), "b")
 
     stems = cut.where(F.substring(NAME, F.col("at"), F.lit(1)).isin(" ", "-")).select(
         "id", SUBSTANCE, F.substring(NAME, F.lit(1), F.col("at") - 1).alias(NAME))
     found = shorter.select("id", SUBSTANCE, F.col("rest").alias(NAME)).union(stems).withColumnRenamed("id", "a")
-    extended = found.join(names.withColumnRenamed("id", "b"), [SUBSTANCE, NAME]).select("a", "b")
+    extended = found.join(names.withColumnRenamed("id", "b").hint("merge"), [SUBSTANCE, NAME]).select("a", "b")
     return replaced.union(extended)
 
 
