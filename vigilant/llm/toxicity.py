@@ -133,20 +133,34 @@ def stems(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEM_LETTERS if len(word) > n)]
 
 
-def clauses(text: str, lexicon: Lexicon) -> list[float]:
-    """The score of every clause with an insult or threat, in order."""
+def marked(text: str, lexicon: Lexicon) -> list[tuple[int, float, int]]:
+    """Symbol, weight and marks of every word and break; nothing for a text without a weighty word."""
     look_up = lexicon.look_up
     read = [(BREAKS[t], 0.0) if t in BREAKS else look_up(t) for t in TOKEN.findall(text.lower())]
     if not any(weight > 0 for _, weight in read):
         return []
     symbols = [symbol for symbol, _ in read]
     after, before = marks(FORWARDS, symbols), marks(BACKWARDS, symbols[::-1])[::-1]
+    return [(symbol, weight, a | b) for (symbol, weight), a, b in zip(read, after, before)]
+
+
+def matches(text: str, lexicon: Lexicon) -> Counter[int]:
+    """The weights of insults and threats, summed by their marks."""
+    found: Counter[int] = Counter()
+    for symbol, weight, marks_of_word in marked(text, lexicon):
+        if symbol in (INSULT, THREAT):
+            found[marks_of_word] += weight
+    return found
+
+
+def clauses(text: str, lexicon: Lexicon) -> list[float]:
+    """The score of every clause with an insult or threat, in order."""
     scores = [0.0]
-    for (symbol, weight), a, b in zip(read, after, before):
+    for symbol, weight, marks_of_word in marked(text, lexicon):
         if symbol in (PAUSE, END):
             scores.append(0.0)
         elif symbol in (INSULT, THREAT) and weight > 0:
-            scores[-1] = max(scores[-1], weight * force(symbol, a | b))
+            scores[-1] = max(scores[-1], weight * force(symbol, marks_of_word))
     return [score for score in scores if score]
 
 
