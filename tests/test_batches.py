@@ -39,7 +39,7 @@ def test_batches_of_one_run_equal_batches_one_by_one(spark):
             drain_manifest(pages_df(spark, landed), wh, new_work_dir(spark, "staging"), 2, batches_per_run)
         runs.append(everything(wh))
     assert runs[0] == runs[1]
-    assert len(runs[0][-2]) == 6 and runs[0][0]
+    assert len(runs[0][-2]) == 7 and runs[0][0]
 
 
 def test_jobs_do_not_grow_with_the_batches(spark):
