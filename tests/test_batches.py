@@ -7,7 +7,9 @@ import random
 
 from tests.conftest import rows_of_spark
 from tests.pages_util import drug, page, pages_df, report
+from vigilant.plans.star import drug_entries
 from vigilant.session import new_work_dir
+from vigilant.streaming import warehouse
 from vigilant.streaming.loader import backfill_then_daily, drain_manifest, load_in_landing_order
 from vigilant.streaming.warehouse import StreamingWarehouse
 
@@ -52,6 +54,28 @@ def test_jobs_do_not_grow_with_the_batches(spark):
     assert 0 < jobs() - before < 100
 
 
+def test_drug_names_are_cleaned_once_a_run(spark, monkeypatch):
+    calls = []
+
+    def counted(reports, within=()):
+        rows = drug_entries(reports, within)
+        seen = spark.sparkContext.accumulator(0)
+        calls.append(seen)
+
+        def through(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(through, rows.schema)
+
+    monkeypatch.setattr(warehouse, "drug_entries", counted)
+    wh = StreamingWarehouse(spark, new_work_dir(spark, "once"))
+    wh.process_batch(pages_df(spark, [page("2024-01-01_0.json", [report("1", drugs=[drug("A", "X"), drug("B", "Y")])])]), 0)
+    assert wh.fact_event_drug().count() == 2
+    assert [seen.value for seen in calls] == [2]
+
+
 def test_landing_order_and_days_deal_the_batches(spark):
     pages = [page(f"2024-01-0{9 - d}_0.json", [report(str(d), drugs=[drug(f"P{9 - d}", "S")])], dt.datetime(2024, 1, d))
              for d in range(1, 6)]

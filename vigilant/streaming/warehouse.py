@@ -48,7 +48,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,24 +162,22 @@ class StreamingWarehouse:
         """Merge parsed files, which name their batch and its mark, and commit their batches."""
         copies = copies_with_id(parsed, [BATCH])
         stored = self._stored(copies.select("id"), run)
-        applied = outranking_earlier(winning_copies(copies, [BATCH]), stored).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            entries = drug_entries(applied, [BATCH])
-            self._write_dimension(entries, run)
-            dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
-            kept = (applied.select(BATCH, *RANK_FIELDS, *report_columns(id_col="id"))
-                    .withColumn("month", truncate_month("transmission_date")))
-            name = F.col("source_file").alias("file_name")
-            logs = {DRUGS: key_drugs(entries, dim, [BATCH]), REACTIONS: reaction_entries(applied, [BATCH]),
-                    COPIES: kept, MONTHLY: monthly_changes(kept, stored),
-                    REJECTED: parsed.where(F.col("status") == CORRUPT).select(BATCH, name, "landed_at"),
-                    FILES: parsed.select(BATCH, name).distinct(), SUMMARY: _summary(parsed)}
-            run_together([lambda log=log, rows=rows: self._write(rows, log, run) for log, rows in logs.items()])
-            # The marks come last: only after every table of their batches is written.
-            summary = self.spark.read.parquet(self.path(SUMMARY, run))
-            self._write(summary.select(BATCH, F.col("last_file").alias("mark")).coalesce(1), COMMITS, run)
-        finally:
-            applied.unpersist()
+        # Several tables are made of the applied copies and of their cleaned drugs: both are computed once.
+        applied = cut_lineage(outranking_earlier(winning_copies(copies, [BATCH]), stored), "applied-copies")
+        entries = cut_lineage(drug_entries(applied, [BATCH]), "drug-entries")
+        self._write_dimension(entries, run)
+        dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
+        kept = (applied.select(BATCH, *RANK_FIELDS, *report_columns(id_col="id"))
+                .withColumn("month", truncate_month("transmission_date")))
+        name = F.col("source_file").alias("file_name")
+        logs = {DRUGS: key_drugs(entries, dim, [BATCH]), REACTIONS: reaction_entries(applied, [BATCH]),
+                COPIES: kept, MONTHLY: monthly_changes(kept, stored),
+                REJECTED: parsed.where(F.col("status") == CORRUPT).select(BATCH, name, "landed_at"),
+                FILES: parsed.select(BATCH, name).distinct(), SUMMARY: _summary(parsed)}
+        run_together([lambda log=log, rows=rows: self._write(rows, log, run) for log, rows in logs.items()])
+        # The marks come last: only after every table of their batches is written.
+        summary = self.spark.read.parquet(self.path(SUMMARY, run))
+        self._write(summary.select(BATCH, F.col("last_file").alias("mark")).coalesce(1), COMMITS, run)
 
     def _stored(self, ids: DataFrame, run: int) -> DataFrame:
         """The copy that earlier runs left of each report in ``ids``: its batch, month and rank."""
@@ -273,7 +270,7 @@ def monthly_changes(applied: DataFrame, stored: DataFrame) -> DataFrame:
 def _summary(parsed: DataFrame) -> DataFrame:
     """Counts of every batch of parsed files."""
     count = lambda test: F.coalesce(F.sum(test.cast("long")), F.lit(0)).cast("long")
-    nameless = F.size(F.filter("results", lambda report: report["safetyreportid"].isNull()))
+    nameless = F.size(F.filter("results.safetyreportid", F.isnull))
     return parsed.groupBy(BATCH).agg(F.max("mark").alias("last_file"),
                                      count(F.col("status").isin(OK, EMPTY)).alias("files_loaded"),
                                      count(F.col("status") == CORRUPT).alias("files_rejected"),
