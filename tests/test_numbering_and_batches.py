@@ -27,6 +27,12 @@ def test_two_level_numbering_equals_one_window(spark, partitions):
     assert rows_of_spark(got.select("a", "b", "n")) == rows_of_spark(want.select("a", "b", "n"))
 
 
+def test_few_rows_are_numbered_in_few_tasks(spark):
+    got = dense_ordinal(spark.range(0, 60, numPartitions=3), ["id"])
+    assert [r["ordinal"] for r in got.orderBy("id").collect()] == list(range(1, 61))
+    assert len(got.inputFiles()) == 1
+
+
 def test_approximate_counts_are_close(spark, folder):
     gold = jobs.gold(spark, folder)
     exact = {r["active_substance"]: r for r in analytics.substance_report_counts(gold).collect()}
