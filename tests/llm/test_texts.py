@@ -45,6 +45,28 @@ def test_merges_of_made_up_ranks():
         assert list(struct.unpack(f"<{len(got) // 4}I", got)) == public.encode_ordinary(text), text
 
 
+@pytest.mark.parametrize("short", [0, byte_bpe.SHORT_BYTES])
+def test_short_and_long_matches_merge_alike(monkeypatch, short):
+    monkeypatch.setattr(byte_bpe, "SHORT_BYTES", short)
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 300, b"abc": 260, b"cd": 301, b"aa": 302, b"aaaa": 303}
+    public = tiktoken.Encoding("made-up", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    encoder, rng = byte_bpe.Encoder(ranks), random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choices("abcd", k=rng.randint(1, 120)))
+        got = encoder.merge(text.encode())
+        assert list(struct.unpack(f"<{len(got) // 4}I", got)) == public.encode_ordinary(text), text
+
+
+def test_frequent_matches_are_merged_once(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 4)
+    encoder, merged = byte_bpe.Encoder({bytes([b]): b for b in range(256)}), Counter()
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda piece: merged.update([piece]) or merge(piece))
+    text = "".join(f" often {chr(97 + i)}" for i in range(20))
+    assert struct.unpack(f"<{len(text)}I", encoder.encode(text)) == tuple(text.encode())
+    assert merged[b" often"] == 1 and len(encoder.known) + len(encoder.older) <= 8
+
+
 def test_licences_are_found_by_phrase_and_notice(spark):
     texts = {1: "x y. All rights\nreserved. all RIGHTS reserved", 2: "Released under the MIT License.",
              3: "a license under the sun", 4: None, 5: "Licensed under CC BY-NC 4.0.",

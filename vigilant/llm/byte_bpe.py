@@ -1,16 +1,18 @@
 """Byte-level BPE encoding and decoding with a given table of merge ranks.
 
 A text is split by the vocabulary's pattern, and each match is merged alone.
-Merging follows a rank queue: for every rank a bucket lists the positions
-where that merge was possible, and a bitmap in two levels marks the ranks
-whose bucket is filled. Find-first-set in the upper and then the lower level gives
-the lowest rank at once; positions are linked, so a merge touches only its two
-neighbours; entries that an earlier merge has made stale are skipped. The time
-is linear in the length of a match, also for very long ones.
-
-Matches repeat, so each worker remembers the ids of short ones, within a fixed
-number of entries. Ids are unsigned 32-bit little-endian integers in one binary
-value. NULL counts as the empty text, which has no ids.
+Short matches look for the lowest rank among all their possible merges. Longer
+ones follow a rank queue: for every rank a bucket lists the positions where that
+merge was possible, and a bitmap in two levels marks the ranks whose bucket is
+filled. Find-first-set in the upper and then the lower level gives the lowest rank
+at once; positions are linked, so a merge touches only its two neighbours; entries
+that an earlier merge has made stale are skipped. The time is linear in the length
+of a match, also for very long ones.
+
+Matches repeat, so each worker remembers the ids of short ones, in two generations of
+a fixed number of entries: when the younger is full, it replaces the older. Ids are
+unsigned 32-bit little-endian integers in one binary value. NULL counts as the empty
+text, which has no ids.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from vigilant.llm.common import mapped
 
 # How the vocabularies split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 16
 REMEMBERED_CHARS = 64
+SHORT_BYTES = 48  # up to here, the rank queue takes more time than it saves
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,6 +58,7 @@ class Encoder:
                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
         self.words = [0] * ((self.none >> WORD_BITS) + 1)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.matches = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, text: str) -> bytes:
@@ -63,10 +67,13 @@ class Encoder:
         for piece in self.matches(text):
             ids = known.get(piece)
             if ids is None:
-                ids = self.merge(piece.encode())
+                ids = self.older.get(piece)
+                if ids is None:
+                    ids = self.merge(piece.encode())
                 if len(piece) <= REMEMBERED_CHARS:
                     if len(known) >= REMEMBERED:
-                        known.clear()
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -78,6 +85,8 @@ class Encoder:
         single, pair, none, words = self.single, self.pairs.get, self.none, self.words
         ids = [single[byte] for byte in piece]
         n = len(ids)
+        if n <= SHORT_BYTES:
+            return self.merge_short(ids)
         after = list(range(1, n + 1))  # where the next part starts
         before = list(range(-1, n))
         # The rank of merging the part that starts here with the next one; `none` if there is no
@@ -136,6 +145,20 @@ class Encoder:
             start = after[start]
         return struct.pack(f"<{len(out)}I", *out)
 
+    def merge_short(self, ids: list[int]) -> bytes:
+        """The same for a match of few bytes, where looking through all offers takes less time than the queue."""
+        pair, none = self.pairs.get, self.none
+        offers = [pair(left << ID_BITS | right, none) for left, right in zip(ids, ids[1:])]
+        while offers and (rank := min(offers)) != none:
+            at = offers.index(rank)
+            ids[at] = rank
+            del ids[at + 1], offers[at]
+            if at < len(offers):
+                offers[at] = pair(rank << ID_BITS | ids[at + 1], none)
+            if at:
+                offers[at - 1] = pair(ids[at - 1] << ID_BITS | rank, none)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 _encoder: Encoder | None = None
 
