@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packed token ids in place of the texts, and the digest of the text that they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    ids = byte_bpe.encoded(docs, ranks).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-    back = byte_bpe.decoded(ids.withColumn("_packed", F.col("ids")), ranks, "_packed", "_decoded")
-    return back.withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded")
+    ids = byte_bpe.encoded(docs, ranks, decoded_col="_decoded")
+    return (ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+            .withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded"))
 
 
 STAGES = [

@@ -34,6 +34,15 @@ def test_ids_equal_the_public_encoder_and_decode(docs, rows, ranks):
     assert Counter((r[0], bytes(r[1]).decode()) for r in back) == Counter((r[0], r[1] or "") for r in rows)
 
 
+def test_one_pass_encodes_and_decodes(docs, ranks):
+    both = byte_bpe.encoded(docs, ranks, decoded_col="decoded")
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    apart = byte_bpe.decoded(byte_bpe.encoded(docs, ranks).withColumn("packed", F.col("ids")), ranks, "packed")
+    columns = ["doc_id", "ids", "decoded"]
+    assert Counter(map(tuple, both.select(columns).collect())) == Counter(map(tuple, apart.select(columns).collect()))
+
+
 def test_merges_of_made_up_ranks():
     # A later token may have a lower rank than the merge that makes it possible.
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 300, b"abc": 260, b"cd": 301, b"aa": 302, b"aaaa": 303}

@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -78,6 +79,14 @@ class Encoder:
             out.append(ids)
         return b"".join(out)
 
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return tokens_by_id(self.ranks)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return joined_tokens(self.tokens, ids)
+
     def merge(self, piece: bytes) -> bytes:
         """The ids of one match."""
         if (whole := self.ranks.get(piece)) is not None:
@@ -160,6 +169,15 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def tokens_by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def joined_tokens(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
 _encoder: Encoder | None = None
 
 
@@ -172,16 +190,24 @@ def encoder_for(ranks: dict[bytes, int]) -> Encoder:
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
-            ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the packed ids of each text in place of the text."""
+            ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with the packed ids of each text in place of the text.
+
+    ``decoded_col`` names a further column for the bytes that the ids stand for. The worker that
+    encodes a text then also decodes its ids, which takes half the workers of :func:`decoded` after this.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary: of fixed size
 
-    def values(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def values(texts: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         encoder = encoder_for(shared.value)
         for column in texts:
-            yield pa.array([encoder.encode(v.as_py() or "") for v in column], pa.binary())
+            ids = [encoder.encode(v.as_py() or "") for v in column]
+            made = [pa.array(ids, pa.binary())]
+            if decoded_col is not None:
+                made.append(pa.array(map(encoder.decode, ids), pa.binary()))
+            yield made
 
-    return _replaced(docs, text_col, ids_col, values)
+    return _replaced(docs, text_col, [ids_col] if decoded_col is None else [ids_col, decoded_col], values)
 
 
 def decoded(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
@@ -189,18 +215,17 @@ def decoded(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
     """``docs`` with the bytes that the packed ids stand for in place of the ids."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def values(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: token for token, rank in shared.value.items()}.__getitem__
+    def values(packed: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        tokens = tokens_by_id(shared.value)
         for column in packed:
-            yield pa.array([b"".join(map(token, memoryview(v.as_py() or b"").cast("I")))
-                            for v in column], pa.binary())
+            yield [pa.array([joined_tokens(tokens, v.as_py() or b"") for v in column], pa.binary())]
 
-    return _replaced(docs, ids_col, bytes_col, values)
+    return _replaced(docs, ids_col, [bytes_col], values)
 
 
-def _replaced(docs: DataFrame, column: str, out: str, values) -> DataFrame:
-    """Put a binary column made from ``column`` in its place, or in that of a column named ``out``."""
-    others = [c for c in docs.columns if c not in (column, out)]
+def _replaced(docs: DataFrame, column: str, out: list[str], values) -> DataFrame:
+    """Put binary columns made from ``column`` in its place, and in that of columns named as in ``out``."""
+    others = [c for c in docs.columns if c not in (column, *out)]
     rest = docs.select(F.struct(F.lit(0).alias("_"), *(F.col(_quoted(c)).alias(f"c{i}")
                                                        for i, c in enumerate(others))).alias("rest"),
                        F.col(_quoted(column)).alias("value"))
@@ -214,11 +239,13 @@ def _replaced(docs: DataFrame, column: str, out: str, values) -> DataFrame:
                 yield batch.column(1)
 
         for made in values(inputs()):
-            yield pa.RecordBatch.from_arrays([waiting.pop().column(0), made], ["rest", "value"])
+            yield pa.RecordBatch.from_arrays([waiting.pop().column(0), *made], ["rest", *names])
 
-    schema = T.StructType([rest.schema["rest"], T.StructField("value", T.BinaryType())])
+    names = [f"value{i}" for i in range(len(out))]
+    schema = T.StructType([rest.schema["rest"], *(T.StructField(name, T.BinaryType()) for name in names)])
     return rest.transform(mapped, rows, schema).select(
-        *(F.col(f"rest.c{i}").alias(c) for i, c in enumerate(others)), F.col("value").alias(out))
+        *(F.col(f"rest.c{i}").alias(c) for i, c in enumerate(others)),
+        *(F.col(name).alias(c) for name, c in zip(names, out)))
 
 
 def _quoted(name: str) -> str:
