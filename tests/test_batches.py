@@ -7,6 +7,7 @@ import random
 
 from tests.conftest import rows_of_spark
 from tests.pages_util import drug, page, pages_df, report
+from vigilant.operators.winners import winning_copies
 from vigilant.plans.star import drug_entries
 from vigilant.session import new_work_dir
 from vigilant.streaming import warehouse
@@ -76,6 +77,19 @@ def test_drug_names_are_cleaned_once_a_run(spark, monkeypatch):
     assert [seen.value for seen in calls] == [2]
 
 
+def test_copies_are_compared_without_their_drugs(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(warehouse, "winning_copies",
+                        lambda copies, within: compared.append(copies.columns) or winning_copies(copies, within))
+    wh = StreamingWarehouse(spark, new_work_dir(spark, "narrow"))
+    # Made up: two files agree in name and landing time, and only one of them has report 2.
+    twins = [page("2024-01-01_0.json", [report("1", drugs=[drug("A", "X")])]),
+             page("2024-01-01_0.json", [report("1", drugs=[drug("A", "X")]), report("2", drugs=[drug("B", "Y")])])]
+    wh.process_batch(pages_df(spark, twins), 0)
+    assert sorted(r["event_id"] for r in wh.fact_event_drug().collect()) == [1, 2]
+    assert compared and not {"drugs", "reactions"} & set(compared[0])
+
+
 def test_landing_order_and_days_deal_the_batches(spark):
     pages = [page(f"2024-01-0{9 - d}_0.json", [report(str(d), drugs=[drug(f"P{9 - d}", "S")])], dt.datetime(2024, 1, d))
              for d in range(1, 6)]

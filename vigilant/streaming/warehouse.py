@@ -72,6 +72,7 @@ from vigilant.sources.warehouse import run_together
 COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, SUMMARY, COMMITS = (
     "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "summary", "_commits")
 BATCH = "batch_id"
+FILE_NO = "file_no"  # names one parsed file of a run, also among files that agree in name and landing time
 
 RANK_DDL = "file_date: date, page: long, position: int, source_file: string, landed_at: timestamp"
 
@@ -146,7 +147,8 @@ class StreamingWarehouse:
         first = max(self.committed_batches(), default=-1) + 1
         run = F.floor(F.col("batch_no") / batches_per_run) * batches_per_run
         parsed = (parse_pages(pages, keep=["batch_no", "mark"])
-                  .withColumn(BATCH, F.col("batch_no") + first).withColumn("run", run.cast("long") + first).drop("batch_no"))
+                  .withColumn(BATCH, F.col("batch_no") + first).withColumn("run", run.cast("long") + first)
+                  .withColumn(FILE_NO, F.monotonically_increasing_id()).drop("batch_no"))
         folder = f"{staging or new_work_dir(self.spark, 'batches')}/{uuid.uuid4().hex[:12]}"
         parsed.write.partitionBy("run").parquet(folder)
         staged = self.spark.read.schema(parsed.schema).parquet(folder)
@@ -156,14 +158,15 @@ class StreamingWarehouse:
     def process_batch(self, pages: DataFrame, batch_id: int, mark: str | None = None) -> None:
         """Merge one batch of landed files (file_name, landed_at, body) and commit it."""
         self._merge(cut_lineage(parse_pages(pages).select(
-            "*", F.lit(batch_id).cast("long").alias(BATCH), F.lit(mark).cast("string").alias("mark"))), batch_id)
+            "*", F.lit(batch_id).cast("long").alias(BATCH), F.lit(mark).cast("string").alias("mark"),
+            F.monotonically_increasing_id().alias(FILE_NO))), batch_id)
 
     def _merge(self, parsed: DataFrame, run: int) -> None:
         """Merge parsed files, which name their batch and its mark, and commit their batches."""
-        copies = copies_with_id(parsed, [BATCH])
-        stored = self._stored(copies.select("id"), run)
+        ranked = copies_with_id(parsed, [BATCH, FILE_NO]).select("id", BATCH, FILE_NO, *RANK_FIELDS)
+        stored = self._stored(ranked.select("id"), run)
         # Several tables are made of the applied copies and of their cleaned drugs: both are computed once.
-        applied = cut_lineage(outranking_earlier(winning_copies(copies, [BATCH]), stored), "applied-copies")
+        applied = cut_lineage(copies_at(parsed, outranking_earlier(winning_copies(ranked, [BATCH]), stored)), "applied-copies")
         entries = cut_lineage(drug_entries(applied, [BATCH]), "drug-entries")
         self._write_dimension(entries, run)
         dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
@@ -183,7 +186,9 @@ class StreamingWarehouse:
         """The copy that earlier runs left of each report in ``ids``: its batch, month and rank."""
         earlier = self._earlier(COPIES, run)
         if earlier is None:
-            return self.spark.createDataFrame([], f"id int, {BATCH} long, month date, stored struct<{RANK_DDL}>")
+            columns = {"id": "int", BATCH: "long", "month": "date", "stored": f"struct<{RANK_DDL}>"}
+            none = self.spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+            return none.where(F.lit(False))  # Spark leaves out joins with this
         return cut_lineage(earlier.select("id", BATCH, "month", *RANK_FIELDS)
                            .join(ids, "id", "left_semi").groupBy("id")
                            .agg(F.max_by(F.struct(BATCH, "month", rank_of().alias("stored")), rank_of()).alias("_s"))
@@ -248,6 +253,16 @@ class StreamingWarehouse:
         return self._committed(REJECTED).select("file_name", "landed_at").distinct()
 
 
+def copies_at(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The whole report copies, drugs and reactions included, at the files and positions of ``chosen``.
+
+    Copies are thus compared by their ranks alone, and only whole files are shuffled, at most once.
+    """
+    places = chosen.groupBy(FILE_NO).agg(F.collect_set("position").alias("places"))
+    copies = copies_with_id(parsed.join(places, FILE_NO), [BATCH, "places"])
+    return copies.where(F.array_contains("places", F.col("position"))).drop("places")
+
+
 def outranking_earlier(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming copies (one an id and batch) that outrank the stored copy and those of all earlier batches."""
     before = Window.partitionBy("id").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
