@@ -256,10 +256,11 @@ class StreamingWarehouse:
 def copies_at(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """The whole report copies, drugs and reactions included, at the files and positions of ``chosen``.
 
-    Copies are thus compared by their ranks alone, and only whole files are shuffled, at most once.
+    Copies are thus compared by their ranks alone. The files are dealt evenly to the tasks, which then
+    clean their drugs and reactions: they may lie in few Parquet files of unequal size.
     """
     places = chosen.groupBy(FILE_NO).agg(F.collect_set("position").alias("places"))
-    copies = copies_with_id(parsed.join(places, FILE_NO), [BATCH, "places"])
+    copies = copies_with_id(parsed.repartition(FILE_NO).join(places, FILE_NO), [BATCH, "places"])
     return copies.where(F.array_contains("places", F.col("position"))).drop("places")
 
 
