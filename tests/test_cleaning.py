@@ -6,6 +6,7 @@ The raw values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,12 @@ def test_percent_rounds_half_up(spark):
     df = spark.createDataFrame([(1, 8), (249, 2000), (2, 3), (0, 5)], "p long, t long")
     got = [r[0] for r in df.select(C.percent_rounded("p", "t")).collect()]
     assert got == [12.5, 12.5, 66.7, 0.0]
+
+
+def test_plain_names_are_those_that_no_step_changes(spark):
+    parts = ["and", "er", "ander", "zorvex", "xl", "mg", "sand", "5", "-", ""]
+    names = spark.createDataFrame([(" ".join(p),) for p in itertools.product(parts, repeat=3)], "name string")
+    plain = names.where(F.trim("name").rlike(C.PLAIN_NAME))
+    assert plain.count() > 100
+    for steps in (C.PRODUCT_STEPS, C.SUBSTANCE_STEPS, C.REACTION_STEPS):
+        assert plain.where(C._apply_steps(F.trim("name"), steps) != F.trim("name")).count() == 0
