@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
 from tests.conftest import rows_of_spark
 from tests.pages_util import drug, page, pages_df, report
@@ -101,3 +102,20 @@ def test_landing_order_and_days_deal_the_batches(spark):
     assert batches(streamed) == {1: 0, 2: 0, 3: 1, 4: 1, 5: 2}
     assert batches(daily) == {1: 0, 2: 0, 3: 0, 4: 1, 5: 2}
     assert [r["id"] for r in streamed.dim_drug_ingredient().orderBy("medicinal_product").collect()] == [5, 3, 4, 1, 2]
+
+
+def test_reactions_are_written_while_the_dimension_is(spark, monkeypatch):
+    written, waited = threading.Event(), []
+    write, number = StreamingWarehouse._write, StreamingWarehouse._write_dimension
+
+    def _write(self, rows, log, run):
+        write(self, rows, log, run)
+        if log == warehouse.REACTIONS:
+            written.set()
+
+    monkeypatch.setattr(StreamingWarehouse, "_write", _write)
+    monkeypatch.setattr(StreamingWarehouse, "_write_dimension",
+                        lambda *args: waited.append(written.wait(30)) or number(*args))
+    wh = StreamingWarehouse(spark, new_work_dir(spark, "together"))
+    wh.process_batch(pages_df(spark, [page("2024-01-01_0.json", [report("1", drugs=[drug("A", "X")])])]), 0)
+    assert waited == [True] and wh.fact_event_drug().count() == 1

@@ -11,7 +11,8 @@ batch brings is told by its number in every row. Each run writes only its own fo
     against it);
 ``copies``
     the report copies that each batch applied: the batch's highest-ranked copy
-    of each id, kept only when it outranks those of all earlier batches;
+    of each id, kept only when it outranks those of all earlier batches, with its
+    drugs and reactions as they were read;
 ``drugs`` / ``reactions``
     the cleaned, deduplicated children of those copies;
 ``monthly``
@@ -72,6 +73,7 @@ from vigilant.sources.warehouse import run_together
 COPIES, DRUGS, REACTIONS, DIM, MONTHLY, REJECTED, FILES, SUMMARY, COMMITS = (
     "copies", "drugs", "reactions", "dim", "monthly", "rejected", "files", "summary", "_commits")
 BATCH = "batch_id"
+CHILDREN = ["safetyreportid", "drugs", "reactions"]  # what drug and reaction rows are made of
 FILE_NO = "file_no"  # names one parsed file of a run, also among files that agree in name and landing time
 
 RANK_DDL = "file_date: date, page: long, position: int, source_file: string, landed_at: timestamp"
@@ -162,26 +164,41 @@ class StreamingWarehouse:
             F.monotonically_increasing_id().alias(FILE_NO))), batch_id)
 
     def _merge(self, parsed: DataFrame, run: int) -> None:
-        """Merge parsed files, which name their batch and its mark, and commit their batches."""
-        ranked = copies_with_id(parsed, [BATCH, FILE_NO]).select("id", BATCH, FILE_NO, *RANK_FIELDS)
-        stored = self._stored(ranked.select("id"), run)
-        # Several tables are made of the applied copies and of their cleaned drugs: both are computed once.
-        applied = cut_lineage(copies_at(parsed, outranking_earlier(winning_copies(ranked, [BATCH]), stored)), "applied-copies")
-        entries = cut_lineage(drug_entries(applied, [BATCH]), "drug-entries")
-        self._write_dimension(entries, run)
-        dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
-        kept = (applied.select(BATCH, *RANK_FIELDS, *report_columns(id_col="id"))
-                .withColumn("month", truncate_month("transmission_date")))
+        """Merge parsed files, which name their batch and its mark, and commit their batches.
+
+        Tables that do not depend on each other are written at the same time, so that small jobs fill the
+        gaps between large ones.
+        """
         name = F.col("source_file").alias("file_name")
-        logs = {DRUGS: key_drugs(entries, dim, [BATCH]), REACTIONS: reaction_entries(applied, [BATCH]),
-                COPIES: kept, MONTHLY: monthly_changes(kept, stored),
-                REJECTED: parsed.where(F.col("status") == CORRUPT).select(BATCH, name, "landed_at"),
-                FILES: parsed.select(BATCH, name).distinct(), SUMMARY: _summary(parsed)}
-        run_together([lambda log=log, rows=rows: self._write(rows, log, run) for log, rows in logs.items()])
+        run_together([lambda: self._merge_reports(parsed, run),
+                      lambda: self._write(_summary(parsed), SUMMARY, run),
+                      lambda: self._write(parsed.select(BATCH, name).distinct(), FILES, run),
+                      lambda: self._write(parsed.where(F.col("status") == CORRUPT).select(BATCH, name, "landed_at"),
+                                          REJECTED, run)])
         # The marks come last: only after every table of their batches is written.
         summary = self.spark.read.parquet(self.path(SUMMARY, run))
         self._write(summary.select(BATCH, F.col("last_file").alias("mark")).coalesce(1), COMMITS, run)
 
+    def _merge_reports(self, parsed: DataFrame, run: int) -> None:
+        """Write the copies that apply, and all that is made of them."""
+        ranked = copies_with_id(parsed, [BATCH, FILE_NO]).select("id", BATCH, FILE_NO, *RANK_FIELDS)
+        stored = self._stored(ranked.select("id"), run)
+        applied = (copies_at(parsed, outranking_earlier(winning_copies(ranked, [BATCH]), stored))
+                   .select(BATCH, *RANK_FIELDS, *report_columns(id_col="id"), *CHILDREN)
+                   .withColumn("month", truncate_month("transmission_date")))
+        self._write(applied, COPIES, run)
+        copies = self.spark.read.schema(applied.schema).parquet(self.path(COPIES, run))
+        run_together([lambda: self._merge_drugs(copies, run),
+                      lambda: self._write(reaction_entries(copies, [BATCH]), REACTIONS, run),
+                      lambda: self._write(monthly_changes(copies, stored), MONTHLY, run)])
+
+    def _merge_drugs(self, copies: DataFrame, run: int) -> None:
+        """Write the new pairs of the dimension, and then the drugs that refer to them."""
+        entries = cut_lineage(drug_entries(copies, [BATCH]), "drug-entries")  # cleaned once for both
+        self._write_dimension(entries, run)
+        dim = self._log(DIM).where(F.col("run") <= F.lit(run)).select(*DIM_COLUMNS)
+        self._write(key_drugs(entries, dim, [BATCH]), DRUGS, run)
+
     def _stored(self, ids: DataFrame, run: int) -> DataFrame:
         """The copy that earlier runs left of each report in ``ids``: its batch, month and rank."""
         earlier = self._earlier(COPIES, run)
@@ -209,7 +226,7 @@ class StreamingWarehouse:
         if copies is None:
             return None
         return (copies.groupBy("id")
-                .agg(F.max_by(F.struct(*[c for c in copies.columns if c != "id"]), rank_of())
+                .agg(F.max_by(F.struct(*[c for c in copies.columns if c not in ("id", *CHILDREN)]), rank_of())
                      .alias("_w"))
                 .select("id", "_w.*"))
 
