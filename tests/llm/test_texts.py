@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -301,3 +302,25 @@ def test_rare_contexts_are_learned_from_a_large_corpus(spark):
     train = spark.createDataFrame([(f"{noise()} {sentence}",) for _ in range(30)], "text string")
     found = language_score.scored(spark.createDataFrame([(sentence,)], "text string"), language_score.fit(train))
     assert -found.first()["score"] / math.log10(2) / len(sentence) < 2.5
+
+
+def test_prices_shuffle_every_asked_key_once(spark):
+    docs = spark.createDataFrame([(1, "made up words for a small test " * 4)], "doc_id long, text string")
+    model = language_score.fit(docs, depth=3)
+    asked = model.grams.select(F.lit(0).cast("long").alias("portion"), "key")
+    plan = language_score.priced(asked, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_asked_keys_come_with_all_counted_keys_of_their_subtree(monkeypatch):
+    monkeypatch.setattr(language_score, "STEP", 3)
+    width = 8
+    place = np.array([root << width + 1 | asked << width | byte for root, asked, byte in
+                      [(1, 0, 5), (1, 0, 6), (2, 0, 7), (2, 0, 8), *((2, 1, b) for b in range(9)), (3, 1, 1), (4, 0, 2)]])
+    batches = [pa.RecordBatch.from_arrays([pa.array(place[at:at + 2])] * 2, ["place", "value"]) for at in range(0, len(place), 2)]
+    seen = []
+    for part, _, wanted in language_score._countable(iter(batches), width):
+        seen += part[wanted].tolist()
+        if (part[wanted] >> width + 1 == 2).any():
+            assert (part[~wanted] & 255).tolist()[-2:] == [7, 8]
+    assert seen == place[place >> width & 1 == 1].tolist()

@@ -13,8 +13,8 @@ Every context seen ``LEAST`` times has a node of its own, so the tree grows with
 the training texts. It is never held in one place: contexts that end in the same
 three bytes are weighted together in one task, and only those of up to two
 bytes, of which there are at most 65,793, are shared. Documents are scored in
-portions. The distinct byte contexts of a portion are joined to their prices,
-which then meet the portion's texts.
+portions. The distinct byte contexts of a portion are sent to their subtrees, and
+come back with their prices to the portion's texts.
 
 Texts are lower-cased in A-Z. NULL counts as the empty text: one end mark.
 """
@@ -42,6 +42,7 @@ SHARED = 2  # the longest contexts whose nodes every task has
 ROOT = (1 << 8 * (SHARED + 1)) - 1  # the bytes that name a context's subtree
 PORTION_BYTES = 64 << 20
 FREQUENT = 1 << 17
+STEP = 1 << 13  # keys that are priced at a time, at least
 WORD, GRAM = 0, 1
 END_WORD = np.int64(-1)
 
@@ -200,29 +201,93 @@ def _short_contexts(grams: DataFrame, depth: int, least: int) -> ShortContexts:
     return ShortContexts(contexts, *context_tree.mix(nodes, parents, *context_tree.untouched(1)))
 
 
-def prices(keys: DataFrame, model: LanguageModel) -> DataFrame:
-    """The log2 probability (``cost``) of every byte with its context in ``keys`` or the training texts.
+def _place(key: Column, asked: int, depth: int) -> Column:
+    """A key as one number that orders keys by subtree, and in each the counted ones before the asked ones."""
+    width = 8 * (depth - SHARED)
+    root = F.shiftright(key, 8).bitwiseAND(F.lit(ROOT))
+    older = F.shiftright(key, 8 * (SHARED + 2))
+    return (F.shiftleft(root, width + 1).bitwiseOR(F.lit(asked << width).cast("long"))
+            .bitwiseOR(F.shiftleft(older, 8)).bitwiseOR(key.bitwiseAND(F.lit(255))))
 
-    ``keys`` may repeat; every key is priced once.
+
+def _key(place: np.ndarray, depth: int) -> np.ndarray:
+    """The keys at these places."""
+    width = 8 * (depth - SHARED)
+    older = (place & ((1 << width) - 1)) >> 8
+    return older << 8 * (SHARED + 2) | place >> (width + 1) << 8 | place & 255
+
+
+def _countable(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places, their values and whether they are asked for, with all counted keys of the subtrees that are asked for.
+
+    The asked keys of a subtree may come in several parts, each with its counted keys.
     """
-    shared = keys.sparkSession.sparkContext.broadcast(model.short)
+    def part(place: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return place, value, (place >> width & 1).astype(bool)
+
+    place, value, again = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append([column.to_numpy() for column in batch.columns])
+        size += batch.num_rows
+        if size < max(STEP, again):
+            continue
+        place, value = (np.concatenate((old, *new)) for old, new in zip((place, value), zip(*waiting)))
+        waiting, size = [], 0
+        last = np.searchsorted(place, place[-1] >> (width + 1) << (width + 1))
+        if place[-1] >> width & 1:
+            yield part(place, value)
+            counted = np.searchsorted(place, place[-1] >> width << width)
+            place, value = place[last:counted], value[last:counted]
+        else:
+            if last:
+                yield part(place[:last], value[:last])
+            place, value = place[last:], value[last:]
+        again = len(place)
+    if size:
+        yield part(*(np.concatenate((old, *new)) for old, new in zip((place, value), zip(*waiting))))
+
+
+def priced(asked: DataFrame, model: LanguageModel) -> DataFrame:
+    """Every key that a portion asks for, with the log2 probability (cost) of its last byte after the others.
+
+    ``asked`` has rows (portion, key). Keys and costs come as lists, several for each portion.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(model.short)
     depth, least = model.depth, model.least
+    width = 8 * (depth - SHARED)
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = shared.value
-        for keys, n in _subtrees(batches):
-            contexts, counts, parents = context_tree.counted(keys, n, SHARED + 1, depth, least)
-            above = np.searchsorted(short.contexts[-1], contexts[0] & ((1 << 8 * SHARED) - 1))
-            nodes = context_tree.weigh(counts, parents)[1]
-            ones = context_tree.mix(nodes, parents, short.share[above], short.mixture[above])[0]
-            out = np.zeros(len(keys), np.float32)
-            context_tree.looked_up(keys, 0, short.contexts, short.ones, out)
-            context_tree.looked_up(keys, SHARED + 1, contexts, ones, out)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(out)], ["key", "cost"])
+        for place, value, wanted in _countable(batches, width):
+            if not wanted.any():
+                continue
+            roots = place >> (width + 1)
+            counts = ~wanted & np.isin(roots, roots[wanted])
+            first = np.diff(place[wanted], prepend=-1) != 0  # portions often ask for the same key
+            keys = _key(place[wanted][first], depth)
+            cost = np.zeros(len(keys), np.float32)
+            context_tree.looked_up(keys, 0, short.contexts, short.ones, cost)
+            if counts.any():
+                contexts, tables, parents = context_tree.counted(
+                    _key(place[counts], depth), value[counts], SHARED + 1, depth, least)
+                above = np.searchsorted(short.contexts[-1], contexts[0] & ((1 << 8 * SHARED) - 1))
+                nodes = context_tree.weigh(tables, parents)[1]
+                ones = context_tree.mix(nodes, parents, short.share[above], short.mixture[above])[0]
+                context_tree.looked_up(keys, SHARED + 1, contexts, ones, cost)
+            order = np.argsort(value[wanted], kind="stable")
+            portion, at = value[wanted][order], (np.cumsum(first) - 1)[order]
+            starts = np.flatnonzero(np.diff(portion, prepend=portion[0] - 1))
+            offsets = pa.array(np.append(starts, len(portion)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(portion[starts]), pa.ListArray.from_arrays(offsets, pa.array(keys[at])),
+                 pa.ListArray.from_arrays(offsets, pa.array(cost[at]))], ["portion", "keys", "costs"])
 
-    every = model.grams.unionByName(keys.select("key", F.lit(0).cast("long").alias("n")))
-    return _by_subtree(every.groupBy("key").agg(F.sum("n").alias("n"))).transform(
-        mapped, price, "key long, cost float")
+    key = F.col("key")
+    every = (model.grams.select(_place(key, 0, depth).alias("place"), F.col("n").alias("value"))
+             .unionByName(asked.select(_place(key, 1, depth).alias("place"), F.col("portion").alias("value"))))
+    return (every.repartition(F.shiftright("place", width + 1)).sortWithinPartitions("place")
+            .transform(mapped, price, "portion long, keys array<long>, costs array<float>"))
 
 
 def _in_portions(rows: DataFrame, depth: int) -> DataFrame:
@@ -261,22 +326,25 @@ def _in_portions(rows: DataFrame, depth: int) -> DataFrame:
 
 
 def _with_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows with a text, and the keys and costs of their portion, which come before them in order."""
-    keys, costs, current = [], [], None
+    """Rows with a text, and the sorted keys and their costs of their portion, which come before them."""
+    keys, costs, current, ready = [], [], None, None
     for batch in batches:
-        portion, priced = batch.column(2).to_numpy(), batch.column(3).is_valid().to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((np.diff(portion) != 0) | (np.diff(priced.astype(np.int8)) != 0)) + 1
+        portion, has_keys = batch.column(2).to_numpy(), batch.column(3).is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(portion) != 0) | (np.diff(has_keys.astype(np.int8)) != 0)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(portion)]):
             if start == end:
                 continue
             part = batch.slice(start, end - start)
-            if priced[start]:
+            if has_keys[start]:
                 if portion[start] != current:
                     keys, costs, current = [], [], portion[start]
-                keys.append(part.column(3).to_numpy())
-                costs.append(part.column(4).to_numpy())
+                keys.append(part.column(3).flatten().to_numpy())
+                costs.append(part.column(4).flatten().to_numpy())
             else:
-                keys, costs = [np.concatenate(keys)], [np.concatenate(costs)]
+                if portion[start] != ready:
+                    known, cost = np.concatenate(keys), np.concatenate(costs)
+                    order = np.argsort(known)
+                    keys, costs, ready = [known[order]], [cost[order]], portion[start]
                 yield part, keys[0], costs[0]
 
 
@@ -325,10 +393,10 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         F.array().cast("array<long>").alias("rare")).schema
     portions = _in_portions(rows, depth)
     asked = portions.where("key is not null").select("portion", "key")
-    priced = asked.join(prices(asked.select("key"), model), "key").select("portion", "key", "cost")
-    together = priced.unionByName(portions.where("key is null").select("portion", "row", "text"),
-                                  allowMissingColumns=True).select("row", "text", "portion", "key", "cost")
-    parts = staged(together.repartition("portion").sortWithinPartitions("portion", F.asc_nulls_last("key"))
+    together = priced(asked, model).unionByName(
+        portions.where("key is null").select("portion", "row", "text"),
+        allowMissingColumns=True).select("row", "text", "portion", "keys", "costs")
+    parts = staged(together.repartition("portion").sortWithinPartitions("portion", F.col("keys").isNull())
                    .transform(mapped, score, schema).withColumn("id", F.monotonically_increasing_id()),
                    "language-scores")
     known = F.coalesce("n", F.lit(0))
